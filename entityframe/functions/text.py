@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Python workers need not have this package installed: ship the code with the task.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -25,7 +26,7 @@ def _normalize_text(s: str | None) -> str | None:
     return unicodedata.normalize("NFC", s).strip().casefold()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _normalize_series(values: pd.Series) -> pd.Series:
     return values.map(_normalize_text, na_action="ignore")
 

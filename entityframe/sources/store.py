@@ -35,7 +35,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def empty_lines(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(
-        [], "path string, load_no bigint, line_no bigint, loaded_at timestamp, value string, kind string"
+        [], "path string, load_no bigint, line_no bigint, loaded_at timestamp, value string"
     )
 
 
@@ -51,13 +51,13 @@ def number_lines(files: DataFrame) -> DataFrame:
     return files.withColumn("line_no", F.row_number().over(w).cast("bigint")).drop("_block", "_row")
 
 
-def _file_lines(raw: DataFrame, kind: Column, streaming: bool = False) -> DataFrame:
+def _file_lines(raw: DataFrame, streaming: bool = False) -> DataFrame:
+    """Lines with their file, load and write time; the kind is read from the path when parsed."""
     cols = [
         F.col("_metadata.file_path").alias("path"),
         F.col("load").cast("bigint").alias("load_no"),
         F.col("_metadata.file_modification_time").alias("loaded_at"),
         F.col("value"),
-        kind.alias("kind"),
         F.col("_metadata.file_block_start").alias("_block"),
     ]
     if not streaming:
@@ -72,7 +72,7 @@ def read_store(spark: SparkSession, root: str, kinds: Sequence[str] | None = Non
     raw = spark.read.text(root)
     if kinds is not None:
         raw = raw.where(F.col("kind").cast("string").isin(*kinds))
-    return number_lines(_file_lines(raw, F.col("kind").cast("string")))
+    return number_lines(_file_lines(raw))
 
 
 def write_lines(
@@ -101,7 +101,7 @@ def stream_lines(
 ) -> DataFrame:
     """A streaming frame of the lines of one kind's folder, files taken oldest first.
 
-    Columns: ``path``, ``load_no``, ``loaded_at``, ``value``, ``kind`` and the
+    Columns: ``path``, ``load_no``, ``loaded_at``, ``value`` and the
     ordering helpers that ``number_lines`` turns into ``line_no`` inside each
     micro-batch.
     """
@@ -109,4 +109,4 @@ def stream_lines(
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(files_per_trigger))
     raw = reader.text(kind_folder(root, kind))
-    return _file_lines(raw, F.lit(kind), streaming=True)
+    return _file_lines(raw, streaming=True)
