@@ -39,10 +39,11 @@ _NAME_IS_STRING = r'[{,]"name":"'
 def folder_kind(path: Column) -> Column:
     """Kind named by a stored file's folder: ``.../<kind>/<load>/<file>``.
 
-    Hive-style folders (``kind=<kind>``) are understood too.
+    Hive-style folders (``.../kind=<kind>/...``, at any depth) are understood too.
     """
-    part = F.element_at(F.split(path, "/"), -3)
-    return F.regexp_replace(part, r"^kind=", "")
+    hive = F.regexp_extract(path, r"/kind=([^/]+)/", 1)
+    part = F.regexp_replace(F.element_at(F.split(path, "/"), -3), r"^kind=", "")
+    return F.when(hive != "", hive).otherwise(part)
 
 
 def _key_elements(elems: Column) -> Column:

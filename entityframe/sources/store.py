@@ -1,7 +1,9 @@
 """Store folders of JSON Lines files.
 
 Layout: ``<root>/kind=<kind>/load=<load_no>/part-*.txt``, one entity document
-per line, one folder per insert (*load*) of one kind. The Hive-style names let
+per line, one folder per insert (*load*) of one kind. A store copied from a
+lines table keeps one more level, ``file=<name>``, so that each source file
+stays one file with its lines in their original order. The Hive-style names let
 Spark's partition discovery turn the kind and load into columns, so reading
 one kind lists and reads only that kind's folders.
 
@@ -17,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from entityframe.sources.lines import folder_kind
+
 LOAD_DIGITS = 20
 LINE_COLUMNS = ("path", "load_no", "line_no", "loaded_at", "value")
 
@@ -92,14 +96,62 @@ def write_lines(
     writer.text(root)
 
 
+def write_store_files(lines: DataFrame, root: str) -> None:
+    """Write a lines frame (``path``, ``load_no``, ``line_no``, ``value``) as store files.
+
+    Every source path becomes exactly one file under
+    ``kind=<kind>/load=<load>/file=<name>``, its lines in ``line_no`` order, so
+    a reader numbering lines per file gets the same ``line_no`` back. Files are
+    spread over tasks by hash; one file is never split.
+    """
+    out = lines.select(
+        F.col("value"),
+        folder_kind(F.col("path")).alias("kind"),
+        load_folder(F.col("load_no")).alias("load"),
+        F.regexp_extract(F.col("path"), r"[^/]+$", 0).alias("file"),
+        F.col("line_no"),
+    )
+    parts = ("kind", "load", "file")
+    ordered = out.repartition(*parts).sortWithinPartitions(*parts, "line_no").drop("line_no")
+    ordered.write.mode("append").partitionBy(*parts).text(root)
+    if "loaded_at" in lines.columns:
+        _stamp_loads(lines, root)
+
+
+def _stamp_loads(lines: DataFrame, root: str) -> None:
+    """Set each written file's modification time to its load's ``loaded_at``.
+
+    Stream sources take files oldest first and report the modification time
+    as ``loaded_at``, so a copied store replays its loads in their original
+    order. One row per load reaches the driver, and one metadata call per file.
+    """
+    spark = lines.sparkSession
+    per_load = lines.groupBy("load_no").agg(F.min("loaded_at").alias("loaded_at"))
+    times = {
+        r.load: r.ms
+        for r in per_load.select(
+            load_folder(F.col("load_no")).alias("load"),
+            (F.unix_micros(F.col("loaded_at").cast("timestamp")) / 1000).cast("bigint").alias("ms"),
+        ).collect()
+    }
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/kind=*/load=*/file=*/*")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for status in fs.globStatus(pattern) or []:
+        path = status.getPath()
+        load = path.getParent().getParent().getName().removeprefix("load=")
+        if load in times and not path.getName().startswith((".", "_")):
+            fs.setTimes(path, times[load], -1)
+
+
 def kind_folder(root: str, kind: str) -> str:
     return f"{root.rstrip('/')}/kind={kind}"
 
 
 def stream_lines(
-    spark: SparkSession, root: str, kind: str, files_per_trigger: int | None = None
+    spark: SparkSession, root: str, kind: str | None, files_per_trigger: int | None = None
 ) -> DataFrame:
-    """A streaming frame of the lines of one kind's folder, files taken oldest first.
+    """A streaming frame of the lines of one kind's folder (every kind's if ``kind`` is None), files taken oldest first.
 
     Columns: ``path``, ``load_no``, ``loaded_at``, ``value`` and the
     ordering helpers that ``number_lines`` turns into ``line_no`` inside each
@@ -108,5 +160,5 @@ def stream_lines(
     reader = spark.readStream.schema("value string, load string")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(files_per_trigger))
-    raw = reader.text(kind_folder(root, kind))
+    raw = reader.text(kind_folder(root, kind) if kind is not None else root)
     return _file_lines(raw, streaming=True)

@@ -1 +1 @@
-"""Structured Streaming jobs over store folders."""
+"""Streams of store kinds, their sinks and keyed merges."""
