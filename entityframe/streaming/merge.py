@@ -2,7 +2,7 @@
 
 The table is split into ``buckets`` by a hash of the key. Each merge writes
 a new version of only the buckets its rows touch:
-``<target>/v=<batch>/bucket=<b>/``. A bucket's current state is its newest
+``<target>/merge_version=<batch>/merge_bucket=<b>/``. A bucket's current state is its newest
 version folder, so a merge reads and rewrites a share of the table that
 grows with the keys it touches, not with the table. Within a key the row
 with the greatest (``keep="last"``) or least (``keep="first"``) ``order``
@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 from entityframe.sources.store import path_exists
 
 VERSION_DIGITS = 20
-_VERSION = re.compile(r"/v=(\d+)/bucket=(\d+)/?$")
+VERSION_COLUMN = "merge_version"
+BUCKET_COLUMN = "merge_bucket"
+_VERSION = re.compile(r"/merge_version=(\d+)/merge_bucket=(\d+)/?$")
 
 
 def _ranked(df: DataFrame, keys: Sequence[str], order: Sequence[str], keep: str) -> DataFrame:
@@ -47,7 +49,7 @@ def bucket_versions(spark: SparkSession, target: str, before: int | None = None)
     if not path_exists(spark, target):
         return {}
     jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{target.rstrip('/')}/v=*/bucket=*")
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{target.rstrip('/')}/{VERSION_COLUMN}=*/{BUCKET_COLUMN}=*")
     fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     newest: dict[int, tuple[int, str]] = {}
     for status in fs.globStatus(pattern) or []:
@@ -65,7 +67,7 @@ def bucket_versions(spark: SparkSession, target: str, before: int | None = None)
 
 def _read_buckets(spark: SparkSession, target: str, paths: Sequence[str]) -> DataFrame:
     df = spark.read.option("basePath", target).parquet(*paths)
-    return df.drop("v")
+    return df.drop(VERSION_COLUMN)
 
 
 def merge_batch(
@@ -79,10 +81,10 @@ def merge_batch(
 ) -> None:
     """Merge one micro-batch into the keyed table at ``target``."""
     spark = batch.sparkSession
-    incoming = _ranked(batch, keys, order, keep).withColumn("bucket", bucket_of(keys, buckets))
+    incoming = _ranked(batch, keys, order, keep).withColumn(BUCKET_COLUMN, bucket_of(keys, buckets))
     incoming = incoming.persist()
     try:
-        touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]
+        touched = [r[0] for r in incoming.select(BUCKET_COLUMN).distinct().collect()]
         if not touched:
             return
         current = bucket_versions(spark, target, before=batch_id)
@@ -91,8 +93,8 @@ def merge_batch(
         if paths:
             merged = incoming.unionByName(_read_buckets(spark, target, paths).select(*incoming.columns))
             merged = _ranked(merged, keys, order, keep)
-        out = f"{target.rstrip('/')}/v={batch_id:0{VERSION_DIGITS}d}"
-        merged.sortWithinPartitions("bucket").write.mode("append").partitionBy("bucket").parquet(out)
+        out = f"{target.rstrip('/')}/{VERSION_COLUMN}={batch_id:0{VERSION_DIGITS}d}"
+        merged.sortWithinPartitions(BUCKET_COLUMN).write.mode("append").partitionBy(BUCKET_COLUMN).parquet(out)
     finally:
         incoming.unpersist()
 
@@ -102,7 +104,7 @@ def read_merged(spark: SparkSession, target: str, keys: Sequence[str], order: Se
     paths = list(bucket_versions(spark, target).values())
     if not paths:
         raise FileNotFoundError(f"no merged table at {target}")
-    return _ranked(_read_buckets(spark, target, paths), keys, order, keep).drop("bucket")
+    return _ranked(_read_buckets(spark, target, paths), keys, order, keep).drop(BUCKET_COLUMN)
 
 
 def merge_sink(target: str, keys: Sequence[str], order: Sequence[str], keep: str = "last", buckets: int = 64):
