@@ -7,11 +7,13 @@ value), read exactly as a store folder would be.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entityframe.functions.tags import payload, tag_of
-from entityframe.sources.lines import entities, valid_lines
+from entityframe.sources.lines import entities, folder_kind, valid_lines
 
 # Largest row count a side may have to be broadcast to every task.
 BROADCAST_ROWS = 1_000_000
@@ -21,18 +23,30 @@ def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables.rstrip('/')}/{name}.parquet")
 
 
-def store_lines(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "entity_lines")
+def store_lines(spark: SparkSession, tables: str, kinds: Sequence[str] | None = None) -> DataFrame:
+    """The stored lines; with ``kinds``, only lines in those kinds' folders (the only ones that can hold them).
+
+    Parsing documents is the costly step, so a scan split into fewer tasks
+    than the cluster has cores is spread out first; a large table already
+    has more splits than that and is left alone.
+    """
+    lines = read_table(spark, tables, "entity_lines")
+    if kinds is not None:
+        lines = lines.where(folder_kind(F.col("path")).isin(*kinds))
+    cores = spark.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        lines = lines.repartition(cores)
+    return lines
 
 
-def store_valid_lines(spark: SparkSession, tables: str) -> DataFrame:
+def store_valid_lines(spark: SparkSession, tables: str, kinds: Sequence[str] | None = None) -> DataFrame:
     """Every valid line, retried copies included, with key columns."""
-    return valid_lines(store_lines(spark, tables))
+    return valid_lines(store_lines(spark, tables, kinds))
 
 
-def store_entities(spark: SparkSession, tables: str) -> DataFrame:
+def store_entities(spark: SparkSession, tables: str, kinds: Sequence[str] | None = None) -> DataFrame:
     """Entities: per whole key path the valid line with the greatest (load_no, line_no)."""
-    return entities(store_lines(spark, tables))
+    return entities(store_lines(spark, tables, kinds))
 
 
 def small(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:

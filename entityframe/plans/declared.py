@@ -21,7 +21,7 @@ def project_declared(
 ) -> DataFrame:
     """Kind ``kind`` on its declared schema under ``mode``, after the key columns named in ``keys``."""
     schema = declared_schema(declared_fields(spark, tables), kind)
-    ents = of_kind(store_entities(spark, tables), kind)
+    ents = of_kind(store_entities(spark, tables, [kind]), kind)
     keep = [F.col(src).alias(dst) for dst, src in keys.items()]
     return to_table(ents, schema, mode, keep=keep)
 
@@ -72,7 +72,7 @@ def int_range_violations(
     spark: SparkSession, tables: str, kind: str = "legacy", fields: tuple[str, ...] = LEGACY_INT_FIELDS
 ) -> DataFrame:
     """Integers that do not fit a field declared INT; non-empty means the INT projection fails."""
-    ents = of_kind(store_entities(spark, tables), kind)
+    ents = of_kind(store_entities(spark, tables, [kind]), kind)
     cells = []
     for f in fields:
         v = prop(f)

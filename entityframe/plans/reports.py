@@ -90,7 +90,7 @@ def top_accounts_by_revenue(spark: SparkSession, tables: str, n: int = 10) -> Da
 
 def project_nested_items(spark: SparkSession, tables: str) -> DataFrame:
     """One row per element of each order's item list: sku and qty read from the element entity."""
-    orders = of_kind(store_entities(spark, tables), "order").withColumn("_items", prop("items"))
+    orders = of_kind(store_entities(spark, tables, ["order"]), "order").withColumn("_items", prop("items"))
     orders = orders.where(tag_of(F.col("_items")) == "arrayValue")
     items = orders.select(
         "parent_name", F.col("key_id").alias("order_id"),
@@ -146,7 +146,7 @@ def device_reading_stats(spark: SparkSession, tables: str) -> DataFrame:
 
 def daily_orders(spark: SparkSession, tables: str) -> DataFrame:
     """Orders and revenue per UTC day of placing."""
-    orders = of_kind(store_entities(spark, tables), "order")
+    orders = of_kind(store_entities(spark, tables, ["order"]), "order")
     placed = exact("placed", "timestampValue", "timestamp")
     orders = orders.where(placed.isNotNull())
     return orders.groupBy(utc_date(placed).alias("day")).agg(
@@ -173,7 +173,7 @@ def account_region_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 def message_variants(spark: SparkSession, tables: str) -> DataFrame:
     """Test messages grouped by normalized form: entities and distinct raw variants."""
-    tests = of_kind(store_entities(spark, tables), "test").withColumn("_m", exact("message", "stringValue"))
+    tests = of_kind(store_entities(spark, tables, ["test"]), "test").withColumn("_m", exact("message", "stringValue"))
     tests = tests.where(F.col("_m").isNotNull()).withColumn("normalized", normalized(F.col("_m")))
     return tests.groupBy("normalized").agg(
         F.count(F.lit(1)).alias("n_entities"), F.count_distinct("_m").alias("n_variants")
@@ -182,7 +182,7 @@ def message_variants(spark: SparkSession, tables: str) -> DataFrame:
 
 def status_normalized_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Orders and revenue per normalized status (NULL for a missing or non-string status)."""
-    orders = of_kind(store_entities(spark, tables), "order")
+    orders = of_kind(store_entities(spark, tables, ["order"]), "order")
     status = normalized(exact("status", "stringValue"))
     return orders.groupBy(status.alias("status")).agg(
         F.count(F.lit(1)).alias("n_orders"), F.sum(numeric("total")).alias("revenue")
@@ -191,7 +191,7 @@ def status_normalized_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 def profile_handle_collisions(spark: SparkSession, tables: str) -> DataFrame:
     """Normalized handles shared by two or more profiles, with the profiles' names."""
-    profiles = of_kind(store_entities(spark, tables), "profile").withColumn("_h", exact("handle", "stringValue"))
+    profiles = of_kind(store_entities(spark, tables, ["profile"]), "profile").withColumn("_h", exact("handle", "stringValue"))
     profiles = profiles.where(F.col("_h").isNotNull()).withColumn("normalized", normalized(F.col("_h")))
     groups = profiles.groupBy("normalized").agg(
         F.count(F.lit(1)).alias("n_profiles"), F.array_sort(F.collect_list("key_name")).alias("profiles")
@@ -201,7 +201,7 @@ def profile_handle_collisions(spark: SparkSession, tables: str) -> DataFrame:
 
 def profile_prefs_flatten(spark: SparkSession, tables: str) -> DataFrame:
     """Profiles with nested preferences, the dotted top-level name and languages as columns."""
-    profiles = of_kind(store_entities(spark, tables), "profile")
+    profiles = of_kind(store_entities(spark, tables, ["profile"]), "profile")
     prefs = entity_properties(F.when(tag_of(prop("prefs")) == "entityValue", prop("prefs")))
     notify_v = lookup(prefs, "notify")
     notify = entity_properties(F.when(tag_of(notify_v) == "entityValue", notify_v))
@@ -223,7 +223,7 @@ def profile_prefs_flatten(spark: SparkSession, tables: str) -> DataFrame:
 
 def reading_hourly_windows(spark: SparkSession, tables: str) -> DataFrame:
     """Hourly event-time windows of readings: count, readings with a temperature, mean temperature."""
-    readings = of_kind(store_entities(spark, tables), "reading")
+    readings = of_kind(store_entities(spark, tables, ["reading"]), "reading")
     at = exact("at", "timestampValue", "timestamp")
     temp = numeric("temp")
     readings = readings.where(at.isNotNull())

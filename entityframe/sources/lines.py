@@ -165,7 +165,10 @@ def latest_per_key(valid: DataFrame, order: tuple[str, ...] = ("load_no", "line_
     The rank-1 filter lets Spark insert a partial per-key limit before the
     shuffle, so only candidate winners cross the network.
     """
-    w = Window.partitionBy("key_path").orderBy(*[F.col(c).desc() for c in order])
+    # The kind is part of the key path; naming it in the partitioning lets a
+    # filter on kind run before the shuffle.
+    parts = ["kind", "key_path"] if "kind" in valid.columns else ["key_path"]
+    w = Window.partitionBy(*parts).orderBy(*[F.col(c).desc() for c in order])
     return valid.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 

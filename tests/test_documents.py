@@ -8,7 +8,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import lines_frame
+from support import lines_frame
 from entityframe import entities, infer_schema, parse_lines, property_types, read_kind
 from entityframe.plans.history import canonical_json
 

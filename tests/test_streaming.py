@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from conftest import lines_frame
+from support import lines_frame
 from entityframe.session import work_dir
 from entityframe.sources.lines import valid_lines
 from entityframe.sources.store import read_store, write_store_files
