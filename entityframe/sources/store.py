@@ -76,7 +76,13 @@ def read_store(spark: SparkSession, root: str, kinds: Sequence[str] | None = Non
     raw = spark.read.text(root)
     if kinds is not None:
         raw = raw.where(F.col("kind").cast("string").isin(*kinds))
-    return number_lines(_file_lines(raw))
+    lines = number_lines(_file_lines(raw))
+    # Numbering gathers each file into one task; with fewer files than cores,
+    # spread the lines again before the costly parse.
+    cores = spark.sparkContext.defaultParallelism
+    if raw.rdd.getNumPartitions() < cores:
+        lines = lines.repartition(cores)
+    return lines
 
 
 def write_lines(
