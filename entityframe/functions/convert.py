@@ -14,7 +14,7 @@ Modes:
 ``strict``
     As lenient, but any other mismatch fails the job.
 ``compat``
-    The zero-value behaviour of the original reader: absent gives NULL, the
+    Compatibility with readers that fill wrong tags with zero values: absent gives NULL, the
     matching tag its value, every other case the column's zero value (0,
     0.0, false, the epoch, ""); declared array, struct and map columns are
     always NULL.
@@ -56,7 +56,7 @@ def check_mode(mode: str) -> str:
 
 
 def zero_value(dtype: T.DataType) -> Column:
-    """The value the original reader returned for a wrong tag."""
+    """The zero value that ``compat`` mode returns for a wrong tag."""
     if isinstance(dtype, (T.LongType, T.IntegerType)):
         return F.lit(0).cast(dtype)
     if isinstance(dtype, T.DoubleType):

@@ -77,8 +77,8 @@ def read_kind(
     """Typed rows of one kind.
 
     Without a schema, the schema is inferred from every entity of the kind
-    (``compat`` mode infers from the first entity in key order, as the
-    original reader did). With ``include_key`` the key columns come first.
+    (``compat`` mode infers from the first entity in key order, the
+    compatibility rule). With ``include_key`` the key columns come first.
     """
     mode = check_mode(mode)
     of_kind = ents.where(F.col("kind") == F.lit(kind))
