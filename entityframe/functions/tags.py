@@ -32,7 +32,7 @@ INTEGER_TAGS = ("integerValue", "longValue")
 def tag_of(value: Column) -> Column:
     """Tag of a tagged value given as JSON text; NULL if it has none."""
     keys = F.json_object_keys(value)
-    return F.element_at(F.filter(keys, lambda k: k.endswith("Value")), 1)
+    return F.get(F.filter(keys, lambda k: k.endswith("Value")), F.lit(0))
 
 
 def payload(value: Column, tag: str) -> Column:

@@ -36,14 +36,20 @@ _ID_IS_DECIMAL_TEXT = r'[{,]"id":"-?[0-9]+"'
 _NAME_IS_STRING = r'[{,]"name":"'
 
 
+def _decoded(path: Column) -> Column:
+    """``path`` with its percent escapes resolved; as it is where they are not valid."""
+    return F.coalesce(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), path)
+
+
 def folder_kind(path: Column) -> Column:
     """Kind named by a stored file's folder: ``.../<kind>/<load>/<file>``.
 
-    Hive-style folders (``.../kind=<kind>/...``, at any depth) are understood too.
+    Hive-style folders (``.../kind=<kind>/...``, at any depth) are understood too;
+    their names are escaped once by the writer and once more in file addresses.
     """
     hive = F.regexp_extract(path, r"/kind=([^/]+)/", 1)
     part = F.regexp_replace(F.element_at(F.split(path, "/"), -3), r"^kind=", "")
-    return F.when(hive != "", hive).otherwise(part)
+    return F.when(hive != "", _decoded(_decoded(hive))).otherwise(part)
 
 
 def _key_elements(elems: Column) -> Column:

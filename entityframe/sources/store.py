@@ -37,6 +37,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+# Folder names are text: a kind may be called 007.
+STORE_FILES = "value string, kind string, load string"
+
+
 def empty_lines(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(
         [], "path string, load_no bigint, line_no bigint, loaded_at timestamp, value string"
@@ -73,9 +77,9 @@ def read_store(spark: SparkSession, root: str, kinds: Sequence[str] | None = Non
     """Lines of a store folder, optionally of some kinds only (their folders alone are read)."""
     if not path_exists(spark, root):
         return empty_lines(spark)
-    raw = spark.read.text(root)
+    raw = spark.read.schema(STORE_FILES).text(root)
     if kinds is not None:
-        raw = raw.where(F.col("kind").cast("string").isin(*kinds))
+        raw = raw.where(F.col("kind").isin(*kinds))
     lines = number_lines(_file_lines(raw))
     # Numbering gathers each file into one task; with fewer files than cores,
     # spread the lines again before the costly parse.
