@@ -15,8 +15,12 @@ from pyspark.sql import functions as F
 
 from entityframe.session import work_dir
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on disk, with logs that take only the space they need: a state store has many small parts.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def normalised(text: Column) -> Column:
@@ -48,8 +52,9 @@ def update_state(spark: SparkSession, source: str, state: str, files_per_batch:
     def write(changed: DataFrame, batch: int) -> None:
         changed.write.mode("overwrite").parquet(f"{state}/changes/batch={batch}")
 
-    before = spark.conf.get(_STATE_STORE, None)
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in _STATE_STORE}
+    for key, value in _STATE_STORE.items():
+        spark.conf.set(key, value)
     try:
         query = (
             groups.writeStream.outputMode("update").option("checkpointLocation", f"{state}/checkpoint")
@@ -57,10 +62,11 @@ def update_state(spark: SparkSession, source: str, state: str, files_per_batch:
         )
         query.awaitTermination()
     finally:
-        if before is None:
-            spark.conf.unset(_STATE_STORE)
-        else:
-            spark.conf.set(_STATE_STORE, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def read_state(spark: SparkSession, state: str) -> DataFrame:
