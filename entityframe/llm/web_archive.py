@@ -76,7 +76,11 @@ def write_archive(pages: DataFrame, path: str, captured_at: str = "2024-03-01T00
     kept = pages.withColumn("sha256", F.sha2("payload", 256)).join(
         rows, (F.col("sha256") == F.col("address")) & F.col("page_id").eqNullSafe(F.col("keeper")), "left_semi"
     )
-    kept.select("sha256", "payload").dropDuplicates(["sha256"]).write.parquet(f"{path}/payloads")
+    kept = kept.select("sha256", "payload")
+    # Only rows that repeat both page id and payload can leave a payload twice.
+    if not digests.groupBy("page_id", "sha256").count().where("count > 1").isEmpty():
+        kept = kept.dropDuplicates(["sha256"])
+    kept.write.parquet(f"{path}/payloads")
     linked = digests.join(keepers, "sha256").withColumn("keeper", F.when(~F.col("page_id").eqNullSafe(F.col("keeper")), F.col("keeper")))
     linked.select("page_id", "sha256", _header(captured_at).alias("header")).write.parquet(f"{path}/headers")
 
