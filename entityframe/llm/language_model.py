@@ -21,6 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,8 @@ from entityframe.llm.words import WHITE_SPACE, text_bytes, text_spans, word_hash
 END = 0  # stands for the end of a document among the word hashes
 TOP_WORDS, ENDINGS, STATES = 2048, 1024, 8
 _CHUNK = 64
+# The larger a block, the fewer times a word has to be counted and looked up.
+_BLOCK_BYTES = 16 << 20
 
 _BLOCKS = pa.schema([
     ("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("train", pa.binary()), ("sizes", pa.binary()),
@@ -54,13 +57,17 @@ def _endings(texts: pa.Array) -> np.ndarray:
     return (padded[at + 2] * 961 + padded[at + 1] * 31 + padded[at] * (padded[at + 1] > 0)) % ENDINGS
 
 
+def _text(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(packed), "<i4")
+
+
 def encode(docs: DataFrame) -> DataFrame:
     """Blocks of ``docs`` (doc_id, text, train): each text's words and one end, as numbers into the block's distinct words."""
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 33
         for batch in batches:
-            for span in text_spans(batch, "text"):
+            for span in text_spans(batch, "text", _BLOCK_BYTES):
                 hashes, bounds = word_hashes(span.column("text"))
                 hashes = np.insert(np.where(hashes == END, np.uint64(1), hashes), bounds[1:], np.uint64(END))
                 endings = np.insert(_endings(span.column("text")), bounds[1:], 0)
@@ -73,7 +80,7 @@ def encode(docs: DataFrame) -> DataFrame:
                 rank[order] = np.arange(len(order))
                 yield pa.RecordBatch.from_pylist([{
                     "block": number, "doc_ids": span.column("doc_id").to_pylist(), "train": train.tobytes(), "sizes": sizes.astype("<i4").tobytes(),
-                    "text": rank[text].astype("<i4").tobytes(), "words": words.view(np.int64)[order], "endings": endings[first][order], "counts": counts[order],
+                    "text": zstandard.compress(rank[text].astype("<i4").tobytes(), 1), "words": words.view(np.int64)[order], "endings": endings[first][order], "counts": counts[order],
                 }], _BLOCKS)
                 number += 1
 
@@ -194,7 +201,7 @@ def train(blocks: DataFrame, counts: DataFrame, rounds: int = 2, sample_blocks:
 
     def chunks(words: np.ndarray, endings: np.ndarray, row: dict) -> np.ndarray:
         sizes, kept = np.frombuffer(row["sizes"], "<i4").astype(np.int64), np.frombuffer(row["train"], bool)
-        text = model.classes(words, endings)[np.frombuffer(row["text"], "<i4")]
+        text = model.classes(words, endings)[_text(row["text"])]
         return _chunks(text[np.repeat(kept, sizes)], sizes[kept])[0]
 
     rng = np.random.default_rng(17)
@@ -247,7 +254,7 @@ def score(blocks: DataFrame, counts: DataFrame, model: Model) -> DataFrame:
                 classes = model.classes(words, endings)
                 within = np.where(classes < TOP_WORDS, 0.0, np.log10((n + 1) / model.ending_total[endings]))
                 base = np.log10((n + 1) / (model.n_tokens + model.n_words + 1))
-                text = np.frombuffer(batch.column("text")[i].as_py(), "<i4")
+                text = _text(batch.column("text")[i].as_py())
                 sizes = np.frombuffer(batch.column("sizes")[i].as_py(), "<i4").astype(np.int64)
                 at = np.cumsum(sizes) - sizes
                 add = lambda x: np.add.reduceat(x[text], at)
