@@ -31,7 +31,7 @@ from entityframe.llm.words import shingle_hashes, text_spans, word_hashes
 
 SHINGLE_WORDS, PERCENT = 5, 75
 # Shingles are counted in this many buckets, whatever the size of the corpus.
-_BUCKETS, _BITS = 1 << 18, 1024
+_BUCKETS, _BITS = 1 << 20, 1024
 
 
 def _sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -48,14 +48,14 @@ def shingle_counts(docs: DataFrame) -> np.ndarray:
         for batch in batches:
             for span in text_spans(batch, "text"):
                 found = list(_sets(span.column("text")))
-                total += np.bincount((np.concatenate(found) >> np.uint64(46)).astype(np.int64), minlength=_BUCKETS)
+                total += np.bincount((np.concatenate(found) >> np.uint64(44)).astype(np.int64), minlength=_BUCKETS)
         at = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["bucket", "n"])
 
-    rows = docs.select("text").mapInArrow(counts, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    rows = docs.select("text").mapInArrow(counts, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     out = np.zeros(_BUCKETS, np.int64)
-    out[rows["bucket"]] = rows["n"]
-    return (out // (out.max(initial=0) // 65_536 + 1)).astype(np.uint64)
+    out[rows["bucket"].to_numpy()] = rows["n"].to_numpy()
+    return (out // (out.max(initial=0) // 65_536 + 1)).astype(np.uint16)
 
 
 def prefix_size(n: int) -> int:
@@ -75,7 +75,7 @@ def _nodes(docs: DataFrame, counts: np.ndarray, prefixes: bool) -> DataFrame:
             for span in text_spans(batch, "text"):
                 rows = []
                 for found in _sets(span.column("text")):
-                    order = np.sort((counts[found >> np.uint64(46)] << np.uint64(48)) | (found >> np.uint64(16)))
+                    order = np.sort((counts[found >> np.uint64(44)].astype(np.uint64) << np.uint64(48)) | (found >> np.uint64(16)))
                     first = order[: prefix_size(len(found))] if len(found) else order
                     group = name(np.append(first, np.uint64(len(found))))
                     if prefixes:
@@ -142,8 +142,9 @@ def _other_pairs(shared: DataFrame, nodes: DataFrame, labels: DataFrame) -> Data
     groups = labelled.groupBy("group").agg(F.min("part").alias("low"), F.max("part").alias("high"))
     mixed = shared.join(groups, "group").groupBy("token").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low != high").select("token")
     rows = stored(shared.join(mixed, "token").join(labelled, "group").select("token", "part", "node", "n", "at"), "open-shingles")
-    parts = rows.groupBy("token", "part").agg(F.min("n").alias("low"), F.max("n").alias("high"))
+    parts = rows.groupBy("token", "part").agg(F.min("n").alias("low"), F.max("n").alias("high"), F.max(F.col("n") - F.col("at")).alias("after"))
     meets = (F.col("x.part") < F.col("y.part")) & (F.col("x.high") * 100 >= F.col("y.low") * PERCENT) & (F.col("y.high") * 100 >= F.col("x.low") * PERCENT)
+    meets &= F.least("x.after", "y.after") * (100 + PERCENT) >= (F.col("x.low") + F.col("y.low")) * PERCENT
     met = parts.alias("x").join(parts.alias("y"), F.expr("x.token = y.token") & meets).select("x.token", F.col("x.part").alias("part"), F.col("y.part").alias("other"))
     one = met.join(rows, ["token", "part"]).select("token", "other", F.struct("node", "n", "at").alias("x"))
     two = rows.select("token", F.col("part").alias("other"), F.struct("node", "n", "at").alias("y"))
