@@ -5,60 +5,72 @@ words as one). Lines are alike when the Jaccard similarity of their tokens is
 at least three quarters. Of two alike lines the later one, by document id and
 line number, is removed, whether or not the earlier one stays itself.
 
-An exact set-similarity join finds them, in DataFrame operations alone: tokens
-are ordered from rare to frequent, so alike lines share one of their first few
-tokens; lines with the same tokens are joined as one; sizes and positions rule
-out most candidates before their tokens are compared.
+An exact set-similarity join finds them: tokens are ordered from rare to
+frequent, so alike lines share one of their first few tokens; lines with the
+same tokens are joined as one; sizes and positions rule out most candidates
+before their tokens are compared. Arrow batches are hashed with numpy; joins
+and grouping are DataFrame operations.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from entityframe.llm.rarity import ranks, shingle_counts
 from entityframe.llm.tables import stored
+from entityframe.llm.words import mix, shingle_hashes, similar, text_spans, word_hashes
 
 TOKEN_WORDS, PERCENT = 5, 75
-_BUCKETS = 1 << 14
-_SPACE = r"[\x20\x09-\x0D]+"
+_BUCKETS = 1 << 17
 
 
-def lines_of(docs: DataFrame) -> DataFrame:
-    """doc_id, line_no (from 0) and line of ``docs`` (doc_id, text)."""
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All tokens of all lines of ``texts``, the tokens' bounds by line, and the text that each line is from."""
+    lines = pc.split_pattern(texts, "\n")
+    return *shingle_hashes(*word_hashes(lines.flatten()), TOKEN_WORDS), pc.list_parent_indices(lines).to_numpy()
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once, however often it is used."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
-def line_tokens(line: Column) -> Column:
-    """Hashes of the distinct tokens of ``line``; none for a blank line."""
-    words = F.transform(F.filter(F.split(F.lower(line), _SPACE), lambda w: w != ""), lambda w: F.xxhash64(w))
-    run = lambda w, i: F.xxhash64(*(F.get(w, i + k) for k in range(TOKEN_WORDS)))
-    runs = lambda w: F.array_distinct(F.transform(F.sequence(F.lit(0), F.greatest(F.size(w) - TOKEN_WORDS, F.lit(0))), lambda i: run(w, i)))
-    return _once(words, lambda w: F.when(F.size(w) > 0, runs(w)).otherwise(F.array().cast("array<bigint>")))
-
-
-def _with_tokens(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("tokens", line_tokens(F.col("line")))
-
-
-def _bucket(token: Column) -> Column:
-    return token.bitwiseAND(F.lit(_BUCKETS - 1)).cast("int")
+def _line_sets(docs: DataFrame, counts: np.ndarray) -> DataFrame:
+    """Each line that has words: its place, number of distinct tokens, a hash of them all, and the first of them.
 
+    Of equal sets in a batch only one comes with its first tokens, so that a
+    very common line does not burden the joins.
+    """
 
-def token_counts(lines: DataFrame) -> Column:
-    """How often the tokens of each of a fixed number of buckets occur, as an array literal (at most 32,767 each)."""
-    tokens = _with_tokens(lines).select(F.explode("tokens").alias("token"))
-    counts = tokens.groupBy(_bucket(F.col("token")).alias("bucket")).count().toPandas()
-    out = np.zeros(_BUCKETS, np.int64)
-    out[counts["bucket"]] = counts["count"]
-    return F.lit(out // (out.max() // 32_768 + 1))
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for span in text_spans(batch, "text"):
+                tokens, bounds, text = _tokens(span.column("text"))
+                line = np.repeat(np.arange(len(text)), np.diff(bounds))
+                rank = ranks(tokens, counts)
+                order = np.lexsort((tokens, rank, line))
+                tokens, rank = tokens[order], rank[order]
+                new = np.ones(len(line), bool)
+                new[1:] = (tokens[1:] != tokens[:-1]) | (line[1:] != line[:-1])
+                tokens, rank, line = tokens[new], rank[new], line[new]
+                filled, start, n = np.unique(line, return_index=True, return_counts=True)
+                first = n - -(-PERCENT * n // 100) + 1
+                name = mix(np.add.reduceat(mix(tokens), start)) if len(start) else tokens
+                once = np.zeros(len(name), bool)
+                once[np.unique(name, return_index=True)[1]] = True
+                first *= once
+                in_first = np.arange(len(line)) - np.repeat(start, n) < np.repeat(first, n)
+                columns = {
+                    "doc_id": span.column("doc_id").take(pa.array(text[filled])),
+                    "line_no": pa.array(filled - np.searchsorted(text, text[filled]), pa.int32()),
+                    "n": pa.array(n, pa.int32()),
+                    "first": pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(first)), pa.int32()), pa.array(rank[in_first].view(np.int64))),
+                    "id": pa.array(name.view(np.int64)),
+                }
+                yield pa.RecordBatch.from_pydict(columns)
+
+    return docs.mapInArrow(sets, "doc_id bigint, line_no int, n int, first array<bigint>, id bigint")
 
 
 def _alike(size: Column, other: Column, shared: Column) -> Column:
@@ -73,14 +85,23 @@ def _candidates(rows: DataFrame) -> DataFrame:
     return rows.where(possible).select(at("x"), at("y")).distinct()
 
 
-def _verified(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The x of each pair whose lines are alike."""
+    wanted = pairs.select(F.explode(F.array("x", "y")).alias("at")).groupBy("at.doc_id").agg(F.collect_set("at.line_no").alias("line_nos"))
+    split = F.split("text", "\n")
+    lines = docs.join(wanted, "doc_id").select("doc_id", "line_nos", split.alias("lines"))
+    line = lambda i: F.struct(i.alias("line_no"), F.get("lines", i).alias("line"))
+    lines = stored(lines.select("doc_id", F.inline(F.transform("line_nos", line))), "compared-lines")
     texts = lambda r: lines.select(F.struct("doc_id", "line_no").alias(r), F.col("line").alias(f"line_{r}"))
-    both = pairs.join(texts("x"), "x").join(texts("y"), "y")
-    for r in "xy":
-        both = _with_tokens(both.withColumn("line", F.col(f"line_{r}"))).withColumnRenamed("tokens", f"tokens_{r}")
-    shared = F.size(F.array_intersect("tokens_x", "tokens_y"))
-    return both.where(_alike(F.size("tokens_x"), F.size("tokens_y"), shared)).select("x").distinct()
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for span in text_spans(batch, "line_x"):
+                alike = similar(span.column("line_x"), span.column("line_y"), TOKEN_WORDS, PERCENT)
+                yield span.select(["doc_id", "line_no"]).filter(alike)
+
+    both = pairs.join(texts("x"), "x").join(texts("y"), "y").select("x.doc_id", "x.line_no", "line_x", "line_y")
+    return both.mapInArrow(compare, "doc_id bigint, line_no int").distinct().select(F.struct("doc_id", "line_no").alias("x"))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -88,36 +109,31 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     Blank lines, null texts and null ids are left alone. Rows that repeat a
     document id and have the same line at the same number count as one line.
-    Only the counts of a fixed number of buckets reach the driver.
+    Only the counts of a fixed number of buckets reach the driver. Sets of
+    tokens are told apart by 64-bit hashes.
     """
-    lines = lines_of(docs).where("doc_id is not null")
-    counts = token_counts(lines)
-    order = F.sort_array(F.transform("tokens", lambda t: F.shiftleft(F.get(counts, _bucket(t)), 48).bitwiseOR(F.shiftrightunsigned(t, 16))))
-    n = F.size("tokens")
-    first = F.slice("ordered", 1, n - F.ceil(n * PERCENT / 100).cast("int") + 1)
-    sets = _with_tokens(lines).where(n > 0).withColumn("ordered", order)
-    sets = sets.select("doc_id", "line_no", n.alias("n"), first.alias("first"), F.xxhash64("ordered").alias("id"), F.xxhash64(F.lit(1), F.reverse("ordered")).alias("id2"))
+    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").where("doc_id is not null")
+    sets = stored(_line_sets(docs, shingle_counts(docs, lambda texts: _tokens(texts)[0], _BUCKETS)), "line-sets")
     at = F.struct("doc_id", "line_no")
-    sets = stored(sets, "line-sets")
-    distinct = sets.groupBy("id", "id2").agg(F.min(at).alias("at"), F.first("n").alias("n"), F.first("first").alias("first"))
-    tokens = distinct.select("at.doc_id", "at.line_no", "n", F.posexplode("first").alias("at", "token"))
+    firsts = stored(sets.groupBy("id").agg(F.min(at).alias("place"), F.min("n").alias("n")), "distinct-lines")
     by_token = Window.partitionBy("token")
-    row = F.struct("doc_id", "line_no", "n", "at")
-    shared = tokens.select("token", row.alias("x"), F.min(row).over(by_token).alias("y"), F.count("*").over(by_token).alias("rows"))
-    shared = stored(shared.where("rows > 1").drop("rows"), "shared-tokens")
+    tokens = sets.select("id", F.posexplode("first").alias("at", "token"))
+    several = tokens.withColumn("least", F.min("id").over(by_token)).withColumn("most", F.max("id").over(by_token)).where("least < most")
+    row = F.struct("place.doc_id", "place.line_no", "n", "at")
+    shared = several.select("token", "id", "at").distinct().join(firsts, "id").select("token", row.alias("x"))
+    shared = stored(shared.withColumn("y", F.min("x").over(by_token)), "shared-tokens")
 
     same_place = (F.col("x.doc_id") == F.col("y.doc_id")) & (F.col("x.line_no") == F.col("y.line_no"))
-    found = stored(_verified(_candidates(shared.where(~same_place)), lines), "repeated-lines")
+    found = stored(_verified(_candidates(shared.where(~same_place)), docs), "repeated-lines")
     done = found.select(F.col("x.doc_id").alias("doc_id"), F.col("x.line_no").alias("line_no"))
     rest = shared.select("token", "x", "x.doc_id", "x.line_no").join(done, ["doc_id", "line_no"], "left_anti").select("token", "x")
     earlier = shared.select("token", F.col("x").alias("y"), F.col("y").alias("seen"))
     later = rest.join(earlier, "token").where((F.col("y") < F.col("x")) & (F.col("y") != F.col("seen")))
     later = stored(_candidates(later), "later-lines")
     if not later.isEmpty():
-        found = found.unionAll(_verified(later, lines))
+        found = found.unionAll(_verified(later, docs))
 
-    first_of = sets.groupBy("id", "id2").agg(F.min(at).alias("at"))
-    copies = sets.select("doc_id", "line_no", "id", "id2").join(first_of, ["id", "id2"]).where(at != F.col("at"))
+    copies = sets.select("doc_id", "line_no", "id").join(firsts, "id").where(at != F.col("place"))
     return copies.select("doc_id", "line_no").unionAll(found.select("x.doc_id", "x.line_no")).distinct()
 
 

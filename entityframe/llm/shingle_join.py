@@ -26,36 +26,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from entityframe.llm.components import connected
+from entityframe.llm.rarity import ranks, shingle_counts
 from entityframe.llm.tables import stored
-from entityframe.llm.words import shingle_hashes, text_spans, word_hashes
+from entityframe.llm.words import shingle_sets, similar, text_spans
 
 SHINGLE_WORDS, PERCENT = 5, 75
-# Shingles are counted in this many buckets, whatever the size of the corpus.
-_BUCKETS, _BITS = 1 << 20, 1024
-
-
-def _sets(texts: pa.Array) -> Iterator[np.ndarray]:
-    """For each text its distinct shingles, ascending."""
-    shingles, bounds = shingle_hashes(*word_hashes(texts), SHINGLE_WORDS)
-    return (np.unique(shingles[a:b]) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True))
-
-
-def shingle_counts(docs: DataFrame) -> np.ndarray:
-    """In how many documents the shingles of each bucket occur, up to 65,535 times a common divisor."""
-
-    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(_BUCKETS, np.int64)
-        for batch in batches:
-            for span in text_spans(batch, "text"):
-                found = list(_sets(span.column("text")))
-                total += np.bincount((np.concatenate(found) >> np.uint64(44)).astype(np.int64), minlength=_BUCKETS)
-        at = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["bucket", "n"])
-
-    rows = docs.select("text").mapInArrow(counts, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
-    out = np.zeros(_BUCKETS, np.int64)
-    out[rows["bucket"].to_numpy()] = rows["n"].to_numpy()
-    return (out // (out.max(initial=0) // 65_536 + 1)).astype(np.uint16)
+_BITS = 1024
 
 
 def prefix_size(n: int) -> int:
@@ -74,8 +50,8 @@ def _nodes(docs: DataFrame, counts: np.ndarray, prefixes: bool) -> DataFrame:
         for batch in batches:
             for span in text_spans(batch, "text"):
                 rows = []
-                for found in _sets(span.column("text")):
-                    order = np.sort((counts[found >> np.uint64(44)].astype(np.uint64) << np.uint64(48)) | (found >> np.uint64(16)))
+                for found in shingle_sets(span.column("text"), SHINGLE_WORDS):
+                    order = np.sort(ranks(found, counts))
                     first = order[: prefix_size(len(found))] if len(found) else order
                     group = name(np.append(first, np.uint64(len(found))))
                     if prefixes:
@@ -115,11 +91,8 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for span in text_spans(batch, "text_a"):
-                alike = []
-                for x, y in zip(_sets(span.column("text_a")), _sets(span.column("text_b")), strict=True):
-                    shared = len(np.intersect1d(x, y, assume_unique=True))
-                    alike.append(100 * shared >= PERCENT * (len(x) + len(y) - shared))
-                yield span.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
+                alike = similar(span.column("text_a"), span.column("text_b"), SHINGLE_WORDS, PERCENT)
+                yield span.select(["a", "b"]).filter(alike)
 
     texts = lambda x: docs.select(F.col("doc_id").alias(f"keeper_{x}"), F.col("text").alias(f"text_{x}"))
     return near.join(texts("a"), "keeper_a").join(texts("b"), "keeper_b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a bigint, b bigint")
@@ -161,7 +134,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     told apart by 64-bit hashes.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    counts = shingle_counts(docs)
+    counts = shingle_counts(docs, lambda texts: np.concatenate(list(shingle_sets(texts, SHINGLE_WORDS))))
     members = stored(_nodes(docs, counts, prefixes=False), "shingle-sets")
     filled = members.where("n > 0")
     nodes = stored(filled.groupBy("node").agg(F.min("doc_id").alias("keeper"), *(F.first(c).alias(c) for c in ("n", "group", "bits"))), "shingle-nodes")

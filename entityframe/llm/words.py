@@ -107,6 +107,21 @@ def shingle_hashes(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np
     return mix(out), out_bounds
 
 
+def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
+    """For each text its distinct shingles, ascending."""
+    shingles, bounds = shingle_hashes(*word_hashes(texts), size)
+    return (np.unique(shingles[a:b]) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True))
+
+
+def similar(texts: pa.Array, others: pa.Array, size: int, percent: int) -> pa.Array:
+    """Whether the Jaccard similarity of each text's shingles and the other's is at least ``percent`` of 100."""
+    alike = []
+    for x, y in zip(shingle_sets(texts, size), shingle_sets(others, size), strict=True):
+        shared = len(np.intersect1d(x, y, assume_unique=True))
+        alike.append(100 * shared >= percent * (len(x) + len(y) - shared))
+    return pa.array(alike, pa.bool_())
+
+
 def text_spans(batch: pa.RecordBatch, column: str, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """``batch`` in slices of about ``most_bytes`` of text at most (one text at least), so that memory stays bounded."""
     if not batch.num_rows:
