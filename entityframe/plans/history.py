@@ -25,7 +25,9 @@ def canonical_json(text: Column) -> Column:
 
 
 def canonical_properties(props: Column) -> Column:
-    return F.coalesce(canonical_json(properties_map_json(props)), F.lit("{}"))
+    """Text that is equal for equal properties; as stored where it can't be parsed."""
+    text = properties_map_json(props)
+    return F.coalesce(canonical_json(text), text, F.lit("{}"))
 
 
 def _feed(spark: SparkSession, tables: str) -> DataFrame:
