@@ -5,10 +5,14 @@ must share one of their first few shingles, so only those are joined.
 
 1. Documents with the same set are one node; nodes with the same size and the
    same first shingles are one group, which is joined once.
-2. Each group is first compared with the smallest group at each of its
-   shingles. That links most of what belongs together, in numbers that grow
-   with the documents, not with the square of a group of copies.
-3. Then all pairs that share a shingle and are not yet connected are compared,
+2. Shingles that the same groups hold find the same pairs, so they are joined
+   as one.
+3. At each shingle every group is first compared with the one in which the
+   shingle comes earliest. Edited copies have rare shingles of their own before
+   it, their common original has not, so this links most of what belongs
+   together, in numbers that grow with the documents, not with the square of a
+   group of copies.
+4. Then all pairs that share a shingle and are not yet connected are compared,
    so no link between components is missed.
 
 Candidate pairs pass a length, a position and a bit-set filter (none loses a
@@ -99,9 +103,9 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _first_pairs(shared: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Each group with the smallest one at each of its shingles, and each node with the first of its group."""
+    """Each group with the most typical one at each of its shingles, and each node with the first of its group."""
     firsts = nodes.groupBy("group").agg(F.min("node").alias("node"))
-    least = shared.groupBy("token").agg(F.min(F.struct("n", "group", "at")).alias("least"))
+    least = shared.groupBy("token").agg(F.min(F.struct("at", "n", "group")).alias("least"))
     rows = shared.alias("r").join(least, "token").select(F.struct("n", "at").alias("x"), "least", "group")
     groups = rows.where(_may_link("x", "least") & (F.col("group") != F.col("least.group"))).select("group", F.col("least.group").alias("other")).distinct()
     across = groups.join(firsts.withColumnRenamed("node", "a"), "group").join(firsts.select(F.col("group").alias("other"), F.col("node").alias("b")), "other")
@@ -139,8 +143,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     filled = members.where("n > 0")
     nodes = stored(filled.groupBy("node").agg(F.min("doc_id").alias("keeper"), *(F.first(c).alias(c) for c in ("n", "group", "bits"))), "shingle-nodes")
     tokens = _nodes(docs, counts, prefixes=True).where("n > 0").dropDuplicates(["group"]).select("n", "group", F.posexplode("first").alias("at", "token"))
-    several = F.count("*").over(Window.partitionBy("token")) > 1
-    shared = stored(tokens.withColumn("several", several).where("several").drop("several"), "shared-shingles")
+    at_token = Window.partitionBy("token")
+    held = tokens.select("n", "group", "at", F.count("*").over(at_token).alias("groups"), F.bit_xor("group").over(at_token).alias("holders"))
+    shared = held.where("groups > 1").groupBy(F.col("holders").alias("token"), "group").agg(F.min("n").alias("n"), F.min("at").alias("at"))
+    shared = stored(shared, "shared-shingles")
 
     links = stored(_verified(_first_pairs(shared, nodes), nodes, docs), "links")
     more = stored(_verified(_other_pairs(shared, nodes, connected(links)), nodes, docs), "links")
