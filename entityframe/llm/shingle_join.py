@@ -122,8 +122,10 @@ def _other_pairs(shared: DataFrame, nodes: DataFrame, labels: DataFrame) -> Data
     parts = rows.groupBy("token", "part").agg(F.min("n").alias("low"), F.max("n").alias("high"), F.max(F.col("n") - F.col("at")).alias("after"))
     meets = (F.col("x.part") < F.col("y.part")) & (F.col("x.high") * 100 >= F.col("y.low") * PERCENT) & (F.col("y.high") * 100 >= F.col("x.low") * PERCENT)
     meets &= F.least("x.after", "y.after") * (100 + PERCENT) >= (F.col("x.low") + F.col("y.low")) * PERCENT
-    met = parts.alias("x").join(parts.alias("y"), F.expr("x.token = y.token") & meets).select("x.token", F.col("x.part").alias("part"), F.col("y.part").alias("other"))
-    one = met.join(rows, ["token", "part"]).select("token", "other", F.struct("node", "n", "at").alias("x"))
+    met = parts.alias("x").join(parts.alias("y"), F.expr("x.token = y.token") & meets).select("x.token", F.col("x.part").alias("part"), F.col("y.part").alias("other"), "y.low", "y.high", "y.after")
+    fits = (F.col("n") * 100 >= F.col("low") * PERCENT) & (F.col("high") * 100 >= F.col("n") * PERCENT)
+    fits &= F.least(F.col("n") - F.col("at"), "after") * (100 + PERCENT) >= (F.col("n") + F.col("low")) * PERCENT
+    one = met.join(rows, ["token", "part"]).where(fits).select("token", "other", F.struct("node", "n", "at").alias("x"))
     two = rows.select("token", F.col("part").alias("other"), F.struct("node", "n", "at").alias("y"))
     return one.join(two, ["token", "other"]).where(_may_link("x", "y")).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
 
