@@ -82,6 +82,17 @@ def computed_once(df: DataFrame, expr: Column, name: str) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(expr.alias(name)))))
 
 
+def _one_value(text: Column, schema: str) -> Column:
+    """Whether ``text`` is one JSON value with nothing but white space around it.
+
+    A plain parse stops at the end of the first value. As an element of an
+    array with one more after it, the text must be well-formed up to its end.
+    (Text that itself adds an empty object and closes the array still passes.)
+    """
+    values = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), f"array<{schema}>", {"allowSingleQuotes": "false"})
+    return F.coalesce(F.size(values) == 2, F.lit(False))
+
+
 def parse_lines(lines: DataFrame, value: str = "value", path: str | None = "path") -> DataFrame:
     """Add ``folder_kind``, ``key_path``, ``properties`` and ``reason`` to a lines frame.
 
@@ -95,7 +106,9 @@ def parse_lines(lines: DataFrame, value: str = "value", path: str | None = "path
     # JSON at all, is it an object, and where are its key and properties?
     shape = (
         F.when(v.isNull() | F.col("_doc").isNull(), F.lit("not_json"))
-        .when(corrupt & F.get_json_object(v, "$").isNull(), F.lit("not_json"))
+        .when(corrupt & (F.get_json_object(v, "$").isNull() | ~_one_value(v, "string")), F.lit("not_json"))
+        # No member has this name, so an accepted document is only skipped through.
+        .when(~corrupt & ~_one_value(v, "struct<`-`: string>"), F.lit("not_json"))
         .when(corrupt & F.json_object_keys(v).isNull(), F.lit("not_object"))
     )
     df = df.withColumn("_shape", shape)
@@ -109,7 +122,7 @@ def parse_lines(lines: DataFrame, value: str = "value", path: str | None = "path
     props = F.when(corrupt, F.from_json(F.get_json_object(v, "$.properties"), "map<string,string>")).otherwise(
         F.col("_doc.properties")
     )
-    last = F.element_at(F.col("_elems"), -1)
+    last = F.try_element_at(F.col("_elems"), F.lit(-1))
     df = df.withColumn("folder_kind", folder_kind(F.col(path)) if path else last["kind"])
     reason = (
         F.when(F.col("_shape").isNotNull(), F.col("_shape"))
