@@ -12,8 +12,8 @@ must share one of their first few shingles, so only those are joined.
    it, their common original has not, so this links most of what belongs
    together, in numbers that grow with the documents, not with the square of a
    group of copies.
-4. Then all pairs that share a shingle and are not yet connected are compared,
-   so no link between components is missed.
+4. Then all pairs that share a shingle or a group and are not yet connected are
+   compared, so no link between components is missed.
 
 Candidate pairs pass a length, a position and a bit-set filter (none loses a
 pair) before their texts are compared.
@@ -149,9 +149,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     held = tokens.select("n", "group", "at", F.count("*").over(at_token).alias("groups"), F.bit_xor("group").over(at_token).alias("holders"))
     shared = held.where("groups > 1").groupBy(F.col("holders").alias("token"), "group").agg(F.min("n").alias("n"), F.min("at").alias("at"))
     shared = stored(shared, "shared-shingles")
+    # Nodes of one group share its very first shingle, also where no other group holds that.
+    inside = nodes.groupBy("group").agg(F.min("n").alias("n"), F.count("*").alias("nodes")).where("nodes > 1")
+    inside = inside.select(F.col("group").alias("token"), "group", "n", F.lit(0).alias("at"))
 
     links = stored(_verified(_first_pairs(shared, nodes), nodes, docs), "links")
-    more = stored(_verified(_other_pairs(shared, nodes, connected(links)), nodes, docs), "links")
+    more = stored(_verified(_other_pairs(shared.unionByName(inside), nodes, connected(links)), nodes, docs), "links")
     labels = connected(links if more.isEmpty() else links.unionAll(more))
 
     found = members.select("doc_id", "n", "node").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))

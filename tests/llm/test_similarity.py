@@ -53,6 +53,18 @@ def test_near_duplicates_equal_brute_force(spark, corpus):
     assert got == {i: (len(sets[i]), least[i]) for i in sets}
 
 
+def test_similar_texts_are_linked_where_the_first_of_their_group_is_like_neither(spark, monkeypatch):
+    """All shingles count as equally frequent, as in a large corpus, so those that differ may come last."""
+    monkeypatch.setattr(shingle_join, "shingle_counts", lambda docs, shingles: np.ones(1 << 20, np.uint16))
+    docs, want = [], {}
+    for i in range(0, 1200, 3):
+        words = [f"t{i}w{k}" for k in range(24)]
+        docs += [(i, " ".join(words[:21] + ["other"] + words[22:])), (i + 1, " ".join(words)), (i + 2, " ".join(words[:23] + ["other"]))]
+        want |= {i: i, i + 1: i + 1, i + 2: i + 1}
+    found = shingle_join.near_duplicates(spark.createDataFrame(docs, "doc_id bigint, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == want
+
+
 def test_repeated_lines_equal_brute_force(spark, corpus):
     seen, want = [], set()
     for i, text in corpus:
