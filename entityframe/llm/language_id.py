@@ -28,17 +28,17 @@ def _letters(text: str) -> bytes:
 def learn(labelled: DataFrame, per_language: int = 200, sample_chars: int = 1500, dictionary_bytes: int = 32_000) -> dict[str, bytes]:
     """A dictionary for each language from ``labelled`` (lang, text).
 
-    Takes at most ``per_language`` texts of each, chosen by hash, and
-    ``sample_chars`` of each text, so what reaches the driver is bounded by
-    the number of languages. Null languages and texts are left out.
+    Takes the first ``sample_chars`` of each text and every such sample once,
+    in the order of their hashes, until ``dictionary_bytes`` are full: by
+    default about 21 long texts of a language, or up to ``per_language`` short
+    ones. So what reaches the driver is bounded by the number of languages.
+    Null languages and texts are left out.
     """
+    samples = labelled.where("lang is not null and text is not null and text != ''").select("lang", F.substring("text", 1, sample_chars).alias("text"))
+    samples = samples.withColumn("order", F.xxhash64("text"))
     by_hash = Window.partitionBy("lang").orderBy("order")
-    sample = (
-        labelled.where("lang is not null and text is not null and text != ''")
-        .select("lang", F.substring("text", 1, sample_chars).alias("text"), F.xxhash64("text").alias("order"))
-        .withColumn("rank", F.row_number().over(by_hash))
-        .where(F.col("rank") <= per_language)
-    )
+    chosen = samples.select("lang", "order").distinct().withColumn("rank", F.row_number().over(by_hash)).where(F.col("rank") <= per_language)
+    sample = samples.join(F.broadcast(chosen), ["lang", "order"]).groupBy("lang", "rank").agg(F.min("text").alias("text"))
     texts: dict[str, list[bytes]] = {}
     for lang, text in sample.orderBy("lang", "rank").select("lang", "text").toPandas().itertuples(index=False):
         texts.setdefault(lang, []).append(_letters(text))
