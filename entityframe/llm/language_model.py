@@ -8,15 +8,16 @@ model itself has a fixed size, while counts cover every word of the corpus.
 1. ``encode`` turns documents into blocks: the distinct words of a few MB of
    text, and the text as numbers of those words. Later passes read blocks only.
 2. Word counts of all training documents are summed over the blocks.
-3. Baum-Welch starts from a small sample; then each round adds up expected
-   counts over all training blocks in Spark.
+3. Baum-Welch starts from a small sample of all blocks; then each round adds up
+   expected counts over all training blocks in Spark, until the likelihood
+   settles.
 4. Scoring looks up each block's words in the counts by a join, and runs the
    scaled forward recursion over each whole document.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,10 +37,10 @@ _CHUNK = 64
 _BLOCK_BYTES = 16 << 20
 
 _BLOCKS = pa.schema([
-    ("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("train", pa.binary()), ("sizes", pa.binary()),
+    ("block", pa.int64()), ("chunks", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("train", pa.binary()), ("sizes", pa.binary()),
     ("text", pa.binary()), ("words", pa.list_(pa.int64())), ("endings", pa.list_(pa.int32())), ("counts", pa.list_(pa.int64())),
 ])
-_BLOCKS_DDL = "block bigint, doc_ids array<bigint>, train binary, sizes binary, text binary, words array<bigint>, endings array<int>, counts array<bigint>"
+_BLOCKS_DDL = "block bigint, chunks bigint, doc_ids array<bigint>, train binary, sizes binary, text binary, words array<bigint>, endings array<int>, counts array<bigint>"
 
 
 def _endings(texts: pa.Array) -> np.ndarray:
@@ -79,7 +80,7 @@ def encode(docs: DataFrame) -> DataFrame:
                 rank = np.empty(len(order), np.int64)
                 rank[order] = np.arange(len(order))
                 yield pa.RecordBatch.from_pylist([{
-                    "block": number, "doc_ids": span.column("doc_id").to_pylist(), "train": train.tobytes(), "sizes": sizes.astype("<i4").tobytes(),
+                    "block": number, "chunks": int((-(-sizes[train] // _CHUNK)).sum()), "doc_ids": span.column("doc_id").to_pylist(), "train": train.tobytes(), "sizes": sizes.astype("<i4").tobytes(),
                     "text": zstandard.compress(rank[text].astype("<i4").tobytes(), 1), "words": words.view(np.int64)[order], "endings": endings[first][order], "counts": counts[order],
                 }], _BLOCKS)
                 number += 1
@@ -119,33 +120,36 @@ def _chunks(text: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return rows, np.repeat(np.arange(len(sizes)), n)
 
 
-def expected_counts(rows: np.ndarray, start: np.ndarray, move: np.ndarray, emit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Expected starts, transitions and emissions over chunks (one step of Baum-Welch), by scaled forward and backward passes."""
+def expected_counts(rows: np.ndarray, start: np.ndarray, move: np.ndarray, emit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+    """Expected starts, transitions and emissions over chunks (one step of Baum-Welch), by scaled forward and backward passes; and their log-likelihood."""
     n_states, n_classes = emit.shape
     chance = np.concatenate([emit.T, np.ones((1, n_states))])  # class -1: nothing there
     first, moves, emissions = np.zeros(n_states), np.zeros_like(move), np.zeros((n_classes + 1, n_states))
+    likelihood = 0.0
     for lo in range(0, len(rows), 1024):
         x = rows[lo : lo + 1024]
-        seen = chance[x]
+        seen = chance[x.T]
         ahead = np.empty((_CHUNK, len(x), n_states))
         scale = np.empty((_CHUNK, len(x), 1))
         now = np.broadcast_to(start, (len(x), n_states))
         for t in range(_CHUNK):
-            now = (now if t == 0 else now @ move) * seen[:, t]
+            now = (now if t == 0 else now @ move) * seen[t]
             scale[t] = now.sum(1, keepdims=True)
             now = ahead[t] = now / scale[t]
+        likelihood += float(np.log(scale).sum())
         back = np.ones((len(x), n_states))
-        share = np.empty((len(x), _CHUNK, n_states))
+        share = np.empty((_CHUNK, len(x), n_states))
         for t in range(_CHUNK - 1, -1, -1):
-            share[:, t] = ahead[t] * back
+            share[t] = ahead[t] * back
             if t:
-                seen_back = seen[:, t] * back / scale[t]
+                seen_back = seen[t] * back / scale[t]
                 moves += move * (ahead[t - 1].T @ (seen_back * (x[:, t] >= 0)[:, None]))
                 back = seen_back @ move.T
-        first += share[:, 0].sum(0)
+        first += share[0].sum(0)
+        cells = x.T.ravel() % (n_classes + 1)
         for k in range(n_states):
-            emissions[:, k] += np.bincount(x.ravel() % (n_classes + 1), share[:, :, k].ravel(), n_classes + 1)
-    return first, moves, emissions[:-1].T
+            emissions[:, k] += np.bincount(cells, share[:, :, k].ravel(), n_classes + 1)
+    return first, moves, emissions[:-1].T, likelihood
 
 
 def _reestimated(first: np.ndarray, moves: np.ndarray, emissions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -153,6 +157,17 @@ def _reestimated(first: np.ndarray, moves: np.ndarray, emissions: np.ndarray) ->
     return norm(first, 0.1), norm(moves, 0.1), norm(emissions, 0.01)
 
 
+def _settled(state: tuple, expected: Callable[[tuple], tuple], n_words: float, least_gain: float) -> tuple:
+    """``state`` after as many rounds of Baum-Welch as raise the mean log-likelihood of a word by more than ``least_gain``."""
+    before = -np.inf
+    while True:
+        *counts, likelihood = expected(state)
+        state = _reestimated(*counts)
+        if not likelihood - before > least_gain * n_words:
+            return state
+        before = likelihood
+
+
 def log_likelihood(text: np.ndarray, sizes: np.ndarray, start: np.ndarray, move: np.ndarray, emit: np.ndarray) -> np.ndarray:
     """Natural logarithm of each text's exact probability.
 
@@ -188,8 +203,12 @@ def log_likelihood(text: np.ndarray, sizes: np.ndarray, start: np.ndarray, move:
     return out
 
 
-def train(blocks: DataFrame, counts: DataFrame, rounds: int = 2, sample_blocks: int = 8, sample_rounds: int = 15) -> Model:
-    """Fit on all training documents; the start comes from ``sample_rounds`` rounds over a few blocks."""
+def train(blocks: DataFrame, counts: DataFrame, least_gain: float = 0.0001, sample_chunks: int = 1 << 15) -> Model:
+    """Fit on all training documents until a round raises a word's mean log-likelihood by no more than ``least_gain``.
+
+    The first rounds see about ``sample_chunks`` chunks, drawn at random from all blocks; the others see everything.
+    The sample's rounds cost little and go on to a tenth of ``least_gain``, so few of the others are needed.
+    """
     top = counts.orderBy(F.desc("n"), "word").limit(TOP_WORDS).select("word", "ending", "n").collect()
     totals = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()
     endings = np.ones(ENDINGS)
@@ -208,28 +227,41 @@ def train(blocks: DataFrame, counts: DataFrame, rounds: int = 2, sample_blocks:
     n_classes = TOP_WORDS + ENDINGS
     state = _reestimated(np.ones(STATES), np.eye(STATES) * 20 + 1, rng.random((STATES, n_classes)) + 0.5)
     columns = ["train", "sizes", "text", "words", "endings"]
-    sample = [chunks(np.array(r["words"]), np.array(r["endings"]), r.asDict())[:4096] for r in blocks.select(*columns).limit(sample_blocks).toLocalIterator()]
-    sample = np.concatenate(sample) if sample else np.zeros((0, _CHUNK), np.int64)
-    for _ in range(sample_rounds):
-        state = _reestimated(*expected_counts(sample, *state))
 
-    for _ in range(rounds):
+    def block_chunks(batch: pa.RecordBatch, i: int) -> np.ndarray:
+        return chunks(*(batch.column(c)[i].values.to_numpy() for c in columns[3:]), {c: batch.column(c)[i].as_py() for c in columns[:3]})
+
+    share = sample_chunks / max(blocks.agg(F.sum("chunks")).first()[0] or 0, 1)
 
-        def expected(batches: Iterator[pa.RecordBatch], state: tuple = state) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(STATES + STATES * STATES + STATES * n_classes)
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                found = block_chunks(batch, i)
+                drawn = found[np.random.default_rng(batch.column("block")[i].as_py()).random(len(found)) < share]
+                yield pa.RecordBatch.from_arrays([pa.array([drawn.astype("<i2").tobytes()], pa.binary())], ["chunks"])
+
+    drawn = blocks.select("block", *columns).mapInArrow(draw, "chunks binary").toArrow()["chunks"].to_pylist()
+    sample = np.frombuffer(b"".join(drawn), "<i2").astype(np.int64).reshape(-1, _CHUNK)
+    state = _settled(state, lambda state: expected_counts(sample, *state), (sample >= 0).sum(), least_gain / 10)
+
+    def expected_in_all(state: tuple) -> tuple:
+        sizes = [STATES, STATES * STATES, STATES * n_classes, 1]
+
+        def expected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(sum(sizes))
             for batch in batches:
                 for i in range(batch.num_rows):
-                    row = {c: batch.column(c)[i].as_py() for c in columns[:3]}
-                    found = chunks(*(batch.column(c)[i].values.to_numpy() for c in columns[3:]), row)
-                    total += np.concatenate([x.ravel() for x in expected_counts(found, *state)])
+                    total += np.concatenate([np.ravel(x) for x in expected_counts(block_chunks(batch, i), *state)])
             at = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["cell", "n"])
 
         sums = blocks.select(*columns).mapInArrow(expected, "cell bigint, n double").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-        total = np.zeros(STATES + STATES * STATES + STATES * n_classes)
+        total = np.zeros(sum(sizes))
         total[sums["cell"]] = sums["n"]
-        first, moves, emissions = np.split(total, [STATES, STATES + STATES * STATES])
-        state = _reestimated(first, moves.reshape(STATES, STATES), emissions.reshape(STATES, n_classes))
+        first, moves, emissions, likelihood = np.split(total, np.cumsum(sizes)[:-1])
+        return first, moves.reshape(STATES, STATES), emissions.reshape(STATES, n_classes), float(likelihood[0])
+
+    state = _settled(state, expected_in_all, model.n_tokens, least_gain)
     model.start, model.move, model.emit = state
     return model
 

@@ -1,6 +1,10 @@
-"""Language identification on small corpora of made-up words."""
+"""Language identification and the language model on small corpora of made-up words."""
 
-from entityframe.llm import language_id
+import random
+
+from pyspark.sql import functions as F
+
+from entityframe.llm import language_id, language_model
 
 
 def test_a_dictionary_holds_each_text_once(spark):
@@ -9,3 +13,14 @@ def test_a_dictionary_holds_each_text_once(spark):
     found = language_id.learn(spark.createDataFrame([*copies, ("es", "uno"), (None, "x"), ("en", None)], "lang string, text string"))
     assert sorted(found) == ["en", "es"]
     assert sorted(found["en"].decode().replace(" of its own", "").split()) == [t.split()[0] for t in texts]
+
+
+def test_the_model_learns_what_few_blocks_hold(spark):
+    """Most blocks hold words in any order; in the last ones three kinds of words take turns, which word counts cannot tell."""
+    rng = random.Random(3)
+    plain = [(i, " ".join(f"r{rng.randrange(50)}" for _ in range(1500))) for i in range(30)]
+    turns = [(i, " ".join(f"{'pqs'[k % 3]}{rng.randrange(10)}" for k in range(600))) for i in range(30, 32)]
+    docs = spark.createDataFrame(plain + turns, "doc_id bigint, text string").repartitionByRange(32, "doc_id").withColumn("train", F.lit(True))
+    scores, _ = language_model.fit_and_score(docs)
+    gain = scores.where("doc_id >= 30").agg(F.sum(F.col("score") - F.col("base_score")) / F.sum("n_tokens")).first()[0]
+    assert gain > 1.4
