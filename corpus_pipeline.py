@@ -34,8 +34,9 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    found = decontaminate.find_passages(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    # Ids may be null or repeat, so the hash of its text stands for a document.
+    found = decontaminate.find_passages(docs.select(F.xxhash64("text").alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
+    return docs.join(found.select(F.col("doc_id").alias("found")).distinct(), F.xxhash64("text") == F.col("found"), "left_anti")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from entityframe.llm import decontaminate, line_dedup, shingle_join
 
 
@@ -108,6 +109,14 @@ def test_edited_passages_are_found(spark):
     assert all(e <= want[k] for k, e in got.items())
 
 
+def test_documents_without_an_id_are_dropped_for_a_benchmark_passage(spark, tmp_path):
+    item = "the quick brown fox jumps over the lazy dog at noon"
+    spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(None, f"so {item} again"), (None, "nothing of it"), (1, None), (2, item), (2, "another text")], "doc_id bigint, text string")
+    left = corpus_pipeline.drop_benchmark_passages(spark, docs, str(tmp_path))
+    assert {tuple(r) for r in left.collect()} == {(None, "nothing of it"), (1, None), (2, "another text")}
+
+
 def test_passage_edits():
     item, text = np.array([1, 2, 3, 4]), np.array([9, 1, 2, 7, 4, 9])
     assert decontaminate.passage_edits(item, text)[0] == 1
