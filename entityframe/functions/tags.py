@@ -53,11 +53,17 @@ def payload_text(value: Column, tag: Column) -> Column:
     for t in SUPPORTED_TAGS:
         if t == "nullValue":
             continue
-        branch = payload(value, t)
+        branch = double_text(value) if t == "doubleValue" else payload(value, t)
         expr = F.when(tag == t, branch) if expr is None else expr.when(tag == t, branch)
     return expr
 
 
+def double_text(value: Column) -> Column:
+    """Payload of a double as written: ``1.50`` stays ``1.50``, which a JSON function would shorten."""
+    written = F.regexp_extract(value, r'"doubleValue"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    return F.when(written != "", written).otherwise(payload(value, "doubleValue"))
+
+
 def integer_payload(value: Column) -> Column:
     """Quoted decimal payload of an integer tag, as text."""
     return F.coalesce(payload(value, "integerValue"), payload(value, "longValue"))

@@ -82,15 +82,42 @@ def computed_once(df: DataFrame, expr: Column, name: str) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(expr.alias(name)))))
 
 
-def _one_value(text: Column, schema: str) -> Column:
-    """Whether ``text`` is one JSON value with nothing but white space around it.
+def _one_value(text: Column, is_document: bool) -> Column:
+    """Whether ``text`` is one JSON value (an object, if ``is_document``) with nothing but white space around it.
 
-    A plain parse stops at the end of the first value. As an element of an
-    array with one more after it, the text must be well-formed up to its end.
-    (Text that itself adds an empty object and closes the array still passes.)
+    A plain parse stops at the end of the first value. So the text is parsed as
+    the first of two array elements; the second holds a hash of the text, which
+    the text itself cannot supply by closing the array early.
     """
-    values = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), f"array<{schema}>", {"allowSingleQuotes": "false"})
-    return F.coalesce(F.size(values) == 2, F.lit(False))
+    mark = F.xxhash64(text).cast("string")
+    closing = F.concat(F.lit('{"-":"'), mark, F.lit('"}'))
+    # No member of a document has this name, so a document is only skipped through.
+    element = "struct<`-`: string>" if is_document else "string"
+    both = F.concat(F.lit("["), text, F.lit(","), closing, F.lit("]"))
+    values = F.from_json(both, f"array<{element}>", {"allowSingleQuotes": "false"})
+    second = F.get(values, F.lit(1))
+    marked = second["-"] == mark if is_document else second == closing
+    return F.coalesce((F.size(values) == 2) & marked, F.lit(False))
+
+
+# Doubles that the parser would write in another form: all but plain decimals
+# of 0.001 to 9,999,999 with up to eight places and no needless zeros.
+_REWRITTEN_DOUBLE = (
+    r'"doubleValue"\s*:\s*(?!-?(0|[1-9][0-9]{0,6})\.(0|(?!000)[0-9]{0,7}[1-9])\s*[,}])-?[0-9]+[.eE]'
+)
+
+
+def _doubles_quoted(text: Column) -> Column:
+    """``text`` with its doubles as strings that start with ``=``, which a parse leaves as they are.
+
+    Inside a JSON string the quotes around the tag would be escaped, so only real members match.
+    """
+    return F.regexp_replace(text, r'("doubleValue"\s*:\s*)(-?[0-9][0-9.eE+-]*)', '$1"=$2"')
+
+
+def _doubles_restored(props: Column) -> Column:
+    """Undo ``_doubles_quoted`` in every tagged value."""
+    return F.transform_values(props, lambda _, v: F.regexp_replace(v, r'("doubleValue":)"=([^"]*)"', "$1$2"))
 
 
 def parse_lines(lines: DataFrame, value: str = "value", path: str | None = "path") -> DataFrame:
@@ -100,15 +127,16 @@ def parse_lines(lines: DataFrame, value: str = "value", path: str | None = "path
     than stored files) and the kind is not checked against a folder.
     """
     v = F.col(value)
-    df = computed_once(lines, F.from_json(v, DOC_SCHEMA), "_doc")
+    rewritten = F.coalesce(v.rlike(_REWRITTEN_DOUBLE), F.lit(False))
+    df = lines.withColumn("_exact", rewritten)
+    df = computed_once(df, F.from_json(F.when(F.col("_exact"), _doubles_quoted(v)).otherwise(v), DOC_SCHEMA), "_doc")
     corrupt = F.col("_doc._corrupt_record").isNotNull()
     # Only lines the struct parse rejected are looked at again: is the text
     # JSON at all, is it an object, and where are its key and properties?
     shape = (
         F.when(v.isNull() | F.col("_doc").isNull(), F.lit("not_json"))
-        .when(corrupt & (F.get_json_object(v, "$").isNull() | ~_one_value(v, "string")), F.lit("not_json"))
-        # No member has this name, so an accepted document is only skipped through.
-        .when(~corrupt & ~_one_value(v, "struct<`-`: string>"), F.lit("not_json"))
+        .when(corrupt & (F.get_json_object(v, "$").isNull() | ~_one_value(v, False)), F.lit("not_json"))
+        .when(~corrupt & ~_one_value(v, True), F.lit("not_json"))
         .when(corrupt & F.json_object_keys(v).isNull(), F.lit("not_object"))
     )
     df = df.withColumn("_shape", shape)
@@ -139,7 +167,8 @@ def parse_lines(lines: DataFrame, value: str = "value", path: str | None = "path
         "properties",
         F.when(F.col("reason").isNull(), F.coalesce(props, F.create_map().cast("map<string,string>"))),
     )
-    return df.drop("_doc", "_shape", "_elems")
+    exact = F.when(F.col("_exact"), _doubles_restored(F.col("properties"))).otherwise(F.col("properties"))
+    return df.withColumn("properties", exact).drop("_doc", "_shape", "_elems", "_exact")
 
 
 def valid_lines(lines: DataFrame, value: str = "value", path: str | None = "path") -> DataFrame:

@@ -154,8 +154,26 @@ def _stamp_loads(lines: DataFrame, root: str) -> None:
             fs.setTimes(path, times[load], -1)
 
 
-def kind_folder(root: str, kind: str) -> str:
-    return f"{root.rstrip('/')}/kind={kind}"
+def _folder_names(spark: SparkSession):
+    """Spark's own rule for writing partition values as folder names, and for reading them back."""
+    return spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+
+
+def folder_name(spark: SparkSession, value: str) -> str:
+    """``value`` as a folder name, with the characters that paths cannot hold escaped."""
+    return _folder_names(spark).escapePathName(value)
+
+
+def kind_folder(spark: SparkSession, root: str, kind: str) -> str:
+    return f"{root.rstrip('/')}/kind={folder_name(spark, kind)}"
+
+
+def store_kinds(spark: SparkSession, root: str) -> list[str]:
+    """The kinds that a store has folders for (folder listing only)."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/kind=*")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName().removeprefix("kind=") for s in fs.globStatus(pattern) or []]
+    return sorted(_folder_names(spark).unescapePathName(name) for name in names)
 
 
 def stream_lines(
@@ -170,5 +188,5 @@ def stream_lines(
     reader = spark.readStream.schema("value string, load string")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(files_per_trigger))
-    raw = reader.text(kind_folder(root, kind) if kind is not None else root)
+    raw = reader.text(kind_folder(spark, root, kind) if kind is not None else root)
     return _file_lines(raw, streaming=True)

@@ -159,3 +159,16 @@ def test_canonical_json_ignores_member_order(spark):
     df = spark.createDataFrame([('{"b":1,"a":{"y":2,"x":1}}', '{"a":{"x":1,"y":2},"b":1}')], "p string, q string")
     row = df.select(canonical_json(F.col("p")).alias("p"), canonical_json(F.col("q")).alias("q")).first()
     assert row.p == row.q
+
+def test_numbers_stay_as_written(spark):
+    written = ["12345678.90", "1.50", "-0.0", "1e3", "0.00012", "7", "123456789012345.678", "1.5", "0.001"]
+    docs = [
+        f'{{"key":{{"path":[{{"kind":"n","id":"{i}"}}]}},"properties":{{"x":{{"meaning":1,"doubleValue": {x} }},'
+        f'"s":{{"stringValue":"\\"doubleValue\\":1.50"}}}}}}'
+        for i, x in enumerate(written)
+    ]
+    ents = entities(lines_frame(spark, docs, "n"))
+    assert by_id(read_kind(ents, "n", schema="x STRING", include_key=True), "x") == written
+    assert by_id(read_kind(ents, "n", schema="x DOUBLE", include_key=True), "x") == [float(x) for x in written]
+    assert set(by_id(read_kind(ents, "n", schema="s STRING", include_key=True), "s")) == {'"doubleValue":1.50'}
+    assert all(json.loads(r.properties["x"])["doubleValue"] == float(written[r.key_id]) for r in ents.collect())

@@ -16,6 +16,8 @@ LINES = {
     f"{GOOD}{GOOD}": "not_json",
     f"{GOOD},{GOOD}": "not_json",
     GOOD + "]": "not_json",
+    GOOD + ",{}]": "not_json",
+    "[1],{}]": "not_json",
     "{'key':{'path':[{'kind':'k','id':'1'}]}}": "not_json",
     GOOD[:-1]: "not_json",
     "": "not_json",

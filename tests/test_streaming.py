@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from support import lines_frame
+from entityframe.plans.streams import fixed_schemas, ingest_kinds
 from entityframe.session import work_dir
 from entityframe.sources.lines import valid_lines
-from entityframe.sources.store import read_store, write_store_files
+from entityframe.sources.store import read_store, store_kinds, write_lines, write_store_files
 from entityframe.streaming.kinds import drain, stream_kind
 from entityframe.streaming.merge import merge_batch, read_merged
 
@@ -56,6 +59,16 @@ def test_restart_reads_only_new_files(spark):
     assert sorted(r.idx for r in spark.read.parquet(out).collect()) == [1, 2, 3]
 
 
+@pytest.mark.parametrize("kind", ["a:b", "a%b", "a=b", "007", "my kind", "é"])
+def test_any_kind_name_can_be_streamed(spark, kind):
+    root, out = work_dir(spark, "teststore"), work_dir(spark, "out")
+    value = json.dumps({"key": {"path": [{"kind": kind, "id": "1"}]}, "properties": {"n": {"integerValue": "5"}}})
+    write_lines(spark.createDataFrame([(kind, value, 1)], "kind string, value string, load_no bigint"), root)
+    assert store_kinds(spark, root) == [kind]
+    ingest_kinds(spark, root, out, work_dir(spark, "cp"), fixed_schemas(spark, root))
+    assert [r.n for r in spark.read.parquet(f"{out}/*").collect()] == [5]
+
+
 def test_start_position_skips_lines_at_or_below_it(spark):
     root = store_with(spark, {1: [doc(1, 4), doc(2, 5), doc(3, 6), doc(4, None)]})
     out = work_dir(spark, "out")
