@@ -9,7 +9,7 @@ follows a growing store as a resumable stream.
 """
 
 from entityframe.functions.convert import typed
-from entityframe.operators.load import KeyClashError, assign_ids, insert, key_clashes, rows_to_documents
+from entityframe.operators.load import KeyClashError, assign_ids, insert, insert_rows, key_clashes, rows_to_documents
 from entityframe.operators.paging import page, with_positions
 from entityframe.operators.project import read_kind, strict_violations, to_table
 from entityframe.operators.schema import infer_schema, inferred_types, property_types, sampled_types
@@ -23,6 +23,7 @@ __all__ = [
     "infer_schema",
     "inferred_types",
     "insert",
+    "insert_rows",
     "key_clashes",
     "page",
     "parse_lines",

@@ -8,6 +8,8 @@
   found with a join and a grouped count.
 * ``insert``: clash check first, then one parallel write of new load folders.
   Inserts are not transactional; assume one writer per kind.
+* ``insert_rows``: all of the above for the rows of a table, returning them
+  with the complete key that each was stored under.
 """
 
 from __future__ import annotations
@@ -19,7 +21,9 @@ from pyspark.sql import functions as F
 
 from entityframe.functions.encode import NULL_TAGGED, document_json, properties_json, tagged
 from entityframe.operators.paging import with_positions
-from entityframe.sources.store import write_lines
+from entityframe.session import checkpoint_root
+from entityframe.sources.lines import entities
+from entityframe.sources.store import read_store, write_lines
 
 
 class KeyClashError(RuntimeError):
@@ -113,3 +117,36 @@ def insert(
     out = docs.select("value", "kind", F.lit(load_no).cast("bigint").alias("load_no"))
     write_lines(out, root, rows_per_file=rows_per_file)
     return docs.count()
+
+
+def insert_rows(
+    df: DataFrame,
+    root: str,
+    kind: str,
+    order: str,
+    path: Column | None = None,
+    columns: Sequence[str] | None = None,
+    nulls: str = "null_value",
+    rows_per_file: int | None = None,
+) -> DataFrame:
+    """Insert each row of ``df`` as an entity of ``kind`` and return the rows with their complete ``key_path``.
+
+    ``path`` is the wanted key path, by default one element without an id. A
+    key whose last element has neither id nor name gets the next free id of
+    the kind, in the order of column ``order``; rows equal in it get theirs in
+    any order. Raises ``KeyClashError`` and writes nothing if a wanted key is
+    stored already or repeats. The rows become one new load. They are
+    checkpointed, so what is returned is what was written.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    columns = columns or df.columns
+    keyed = df.withColumn("key_path", path if path is not None else key_path(key_element(kind)))
+    stored = entities(read_store(spark, root, [kind])).select("kind", "key_id", "key_path", "load_no")
+    wanted = keyed.select(F.lit(kind).alias("kind"), F.element_at("key_path", -1)["id"].alias("key_id"))
+    base = stored.select("kind", "key_id").unionByName(wanted).groupBy("kind").agg(F.max("key_id").alias("base_id"))
+    keyed = assign_ids(keyed.withColumn("kind", F.lit(kind)), base, order).drop("kind").checkpoint()
+    last_load = stored.agg(F.max("load_no")).first()[0] or 0
+    docs = rows_to_documents(keyed, F.col("key_path"), columns, nulls).withColumn("kind", F.lit(kind))
+    insert(docs, root, stored, last_load + 1, rows_per_file)
+    return keyed

@@ -46,14 +46,14 @@ def to_table(
     return ents.select(*keep, *typed_columns(F.col("properties"), schema, mode))
 
 
-def strict_violations(ents: DataFrame, schema: T.StructType, keep: Sequence[str] = KEY_COLUMNS) -> DataFrame:
-    """Entity and field pairs that make a strict projection fail, with the offending tag.
+def violations(props: Column, schema: T.StructType) -> Column:
+    """The fields of an entity that make a strict projection fail: an array of field and offending tag.
 
     An integer outside 32 bits in an INT field is reported with tag ``integerValue``.
     """
-    checks = []
+    checks = [F.struct(F.lit("").alias("field"), F.lit(None).cast("string").alias("tag"))]
     for f in schema.fields:
-        v = lookup(F.col("properties"), f.name)
+        v = lookup(props, f.name)
         bad_tag = F.when(~accepts_strict(v, f.dataType), F.coalesce(tag_of(v), F.lit("<none>")))
         if isinstance(f.dataType, T.IntegerType):
             as_long = F.coalesce(F.get_json_object(v, "$.integerValue"), F.get_json_object(v, "$.longValue"))
@@ -61,10 +61,12 @@ def strict_violations(ents: DataFrame, schema: T.StructType, keep: Sequence[str]
             overflow = tag_of(v).isin("integerValue", "longValue") & ~as_long.between(-(2**31), 2**31 - 1)
             bad_tag = F.when(overflow, F.lit("integerValue")).otherwise(bad_tag)
         checks.append(F.struct(F.lit(f.name).alias("field"), bad_tag.alias("tag")))
-    if not checks:
-        return ents.select(*keep, F.lit(None).cast("string").alias("field"), F.lit(None).cast("string").alias("tag")).limit(0)
-    exploded = ents.select(*keep, F.explode(F.array(*checks)).alias("_c"))
-    return exploded.where(F.col("_c.tag").isNotNull()).select(*keep, "_c.field", "_c.tag")
+    return F.filter(F.array(*checks), lambda c: c["tag"].isNotNull())
+
+
+def strict_violations(ents: DataFrame, schema: T.StructType, keep: Sequence[str] = KEY_COLUMNS) -> DataFrame:
+    """Entity and field pairs that make a strict projection fail, with the offending tag."""
+    return ents.select(*keep, F.inline(violations(F.col("properties"), schema)))
 
 
 def read_kind(

@@ -88,12 +88,12 @@ def top_accounts_by_revenue(spark: SparkSession, tables: str, n: int = 10) -> Da
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "account", "n_orders", "revenue")
 
 
-def project_nested_items(spark: SparkSession, tables: str) -> DataFrame:
-    """One row per element of each order's item list: sku and qty read from the element entity."""
+def order_items(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per element of each order's item list: the order's key, and sku and qty of the element entity."""
     orders = of_kind(store_entities(spark, tables, ["order"]), "order").withColumn("_items", prop("items"))
     orders = orders.where(tag_of(F.col("_items")) == "arrayValue")
     items = orders.select(
-        "parent_name", F.col("key_id").alias("order_id"),
+        "key_path", "parent_name", F.col("key_id").alias("order_id"),
         F.posexplode(array_elements(F.col("_items"))).alias("item_pos", "_e"),
     )
     is_entity = tag_of(F.col("_e")) == "entityValue"
@@ -105,11 +105,16 @@ def project_nested_items(spark: SparkSession, tables: str) -> DataFrame:
         return p.try_cast(cast) if cast else p
 
     return items.select(
-        "parent_name", "order_id", F.col("item_pos").cast("int").alias("item_pos"),
+        "key_path", "parent_name", "order_id", F.col("item_pos").cast("int").alias("item_pos"),
         field("sku", "stringValue").alias("sku"), field("qty", "integerValue", "bigint").alias("qty"),
     )
 
 
+def project_nested_items(spark: SparkSession, tables: str) -> DataFrame:
+    """Every order's items, named by the order's account and id."""
+    return order_items(spark, tables).drop("key_path")
+
+
 def sku_quantities(spark: SparkSession, tables: str) -> DataFrame:
     """Per product code: orders containing it, item rows and total quantity."""
     items = project_nested_items(spark, tables).where(F.col("sku").isNotNull())

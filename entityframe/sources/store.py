@@ -1,9 +1,9 @@
 """Store folders of JSON Lines files.
 
-Layout: ``<root>/kind=<kind>/load=<load_no>/part-*.txt``, one entity document
-per line, one folder per insert (*load*) of one kind. A store copied from a
-lines table keeps one more level, ``file=<name>``, so that each source file
-stays one file with its lines in their original order. The Hive-style names let
+Layout: ``<root>/kind=<kind>/load=<load_no>/file=<name>/part-*.txt``, one entity
+document per line, one ``load`` folder per insert of one kind. In a store copied
+from a lines table each source file has a ``file`` folder of its own, which keeps
+its lines together and in order. The Hive-style names let
 Spark's partition discovery turn the kind and load into columns, so reading
 one kind lists and reads only that kind's folders.
 
@@ -98,9 +98,10 @@ def write_lines(
     the tasks holding the rows. ``rows_per_file`` caps the lines per file.
     """
     out = lines.select(
-        F.col(value).alias("value"), F.col("kind").alias("kind"), load_folder(F.col("load_no")).alias("load")
+        F.col(value).alias("value"), F.col("kind").alias("kind"), load_folder(F.col("load_no")).alias("load"),
+        F.lit("inserted").alias("file"),
     )
-    writer = out.write.mode("append").partitionBy("kind", "load")
+    writer = out.write.mode("append").partitionBy("kind", "load", "file")
     if rows_per_file:
         writer = writer.option("maxRecordsPerFile", int(rows_per_file))
     writer.text(root)
