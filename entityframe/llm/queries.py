@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entityframe.llm import decontaminate, exact_dedup, language_id, language_model, line_dedup, packing, quality, shingle_join, token_files, web_archive
+from entityframe.llm import (
+    decontaminate,
+    exact_dedup,
+    language_id,
+    language_model,
+    line_dedup,
+    packing,
+    piece_ids,
+    quality,
+    ranked_search,
+    shingle_join,
+    token_files,
+    web_archive,
+    whitening,
+)
 from entityframe.llm.tables import read_table
 from entityframe.llm.token_ids import tokenizer_file
 from entityframe.session import work_dir
@@ -86,3 +100,23 @@ def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
 def repeated_document_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Every line of a document that says what an earlier line said."""
     return line_dedup.repeated_lines(read_table(spark, tables, "documents"))
+
+
+def document_pieces(spark: SparkSession, tables: str) -> DataFrame:
+    """Encode all documents into SentencePiece ids and decode them again: how many ids, and digests of ids and text."""
+    found = piece_ids.encode_and_decode(read_table(spark, tables, "documents"), tokenizer_file("piece_bpe_32k.model"))
+    ids = F.concat_ws(",", F.col("ids").cast("array<string>"))
+    return found.select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def documents_for_items(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten best documents for each benchmark item."""
+    return ranked_search.search(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """All embeddings as their 32 strongest components, uncorrelated and of variance one."""
+    return whitening.whiten(read_table(spark, tables, "embeddings"))
