@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from entityframe.llm.tables import stored
-from entityframe.llm.words import WHITE_SPACE, text_bytes, text_spans, word_hashes
+from entityframe.llm.words import WHITE_SPACE, runs, text_bytes, text_spans, word_hashes
 
 END = 0  # stands for the end of a document among the word hashes
 TOP_WORDS, ENDINGS, STATES = 2048, 1024, 8
@@ -46,16 +46,14 @@ _BLOCKS_DDL = "block bigint, chunks bigint, doc_ids array<bigint>, train binary,
 def _endings(texts: pa.Array) -> np.ndarray:
     """A class from 0 to ENDINGS - 1 for each word, by its last three bytes."""
     data, bounds = text_bytes(texts)
-    space = np.isin(np.arange(256), list(WHITE_SPACE))[data]
-    last = ~space
-    last[:-1] &= space[1:]
-    closing = bounds[1:][bounds[1:] > bounds[:-1]] - 1
-    last[closing] = ~space[closing]
-    at = np.flatnonzero(last)
-    low = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.int64)
-    low[space] = 0
-    padded = np.concatenate([[0, 0], low])
-    return (padded[at + 2] * 961 + padded[at + 1] * 31 + padded[at] * (padded[at + 1] > 0)) % ENDINGS
+    starts, ends = runs(~np.isin(np.arange(256), list(WHITE_SPACE))[data], bounds)
+
+    def low(back: int) -> np.ndarray:
+        """The byte that many places from each word's end, in lower case; 0 before its start."""
+        byte = data[np.maximum(ends - back, 0)].astype(np.int64)
+        return np.where(ends - back >= starts, byte + 32 * ((byte >= 65) & (byte <= 90)), 0)
+
+    return (low(1) * 961 + low(2) * 31 + low(3)) % ENDINGS
 
 
 def _text(packed: bytes) -> np.ndarray:

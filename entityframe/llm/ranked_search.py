@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from entityframe.llm.tables import stored
-from entityframe.llm.words import run_hashes, text_bytes, text_spans
+from entityframe.llm.words import run_hashes, runs, text_bytes, text_spans
 
 _RANKED = "item_id bigint, item bigint, doc_id bigint, score bigint"
 # A document without an id comes after all others of its score.
@@ -50,15 +50,8 @@ _INSIDE, _NUMBERS = _term_bytes()
 def term_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all terms in text order, and n + 1 offsets: text i has the terms from offset i to offset i + 1."""
     data, bounds = text_bytes(texts)
-    inside = _INSIDE[data]
-    begins, ends = inside.copy(), inside.copy()
-    begins[1:] &= ~inside[:-1]
-    ends[:-1] &= ~inside[1:]
-    border = bounds[1:-1][(bounds[1:-1] > 0) & (bounds[1:-1] < len(data))]
-    begins[border] = inside[border]
-    ends[border - 1] = inside[border - 1]
-    starts = np.flatnonzero(begins)
-    return run_hashes(data, starts, np.flatnonzero(ends) + 1, _NUMBERS), np.searchsorted(starts, bounds)
+    starts, ends = runs(_INSIDE[data], bounds)
+    return run_hashes(data, starts, ends, _NUMBERS), np.searchsorted(starts, bounds)
 
 
 @dataclass(frozen=True)

@@ -55,6 +55,17 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[at[0] : at[-1]], at - at[0]
 
 
+def runs(inside: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of bytes that are ``inside`` begins and ends; none goes on from one text (``bounds``) to the next."""
+    begins, ends = inside.copy(), inside.copy()
+    begins[1:] &= ~inside[:-1]
+    ends[:-1] &= ~inside[1:]
+    border = bounds[1:-1][(bounds[1:-1] > 0) & (bounds[1:-1] < len(inside))]
+    begins[border] = inside[border]
+    ends[border - 1] = inside[border - 1]
+    return np.flatnonzero(begins), np.flatnonzero(ends) + 1
+
+
 def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, numbers: np.ndarray) -> np.ndarray:
     """A hash of the bytes from each start to its end (ascending, not overlapping), by a random number for each byte value."""
     out = np.empty(len(starts), np.uint64)
