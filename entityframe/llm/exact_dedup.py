@@ -44,8 +44,9 @@ def update_state(spark: SparkSession, source: str, state: str, files_per_batch:
     """
     schema = spark.read.parquet(source).schema
     options = {"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else {}
-    # The pattern lets a single file stand where a folder of files may.
-    rows = spark.readStream.schema(schema).options(**options).parquet(source.rstrip("/") + "*")
+    # A pattern lets a single file stand where a folder of files may; this one matches that name only.
+    *start, end = source.rstrip("/")
+    rows = spark.readStream.schema(schema).options(**options).parquet(f"{''.join(start)}[{end}]")
     first = F.min(F.struct(F.col("doc_id").isNotNull().alias("known"), "doc_id", "at"))
     groups = _located(rows).groupBy("digest").agg(first.alias("first"), F.count("*").alias("n"))
 

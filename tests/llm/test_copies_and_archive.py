@@ -33,6 +33,14 @@ def test_copies_found_over_several_runs(spark):
     }
 
 
+def test_a_file_with_a_longer_name_is_not_read(spark):
+    path = work_dir(spark, "test") + ".parquet"
+    one = lambda i: spark.createDataFrame([(i, "same")], "doc_id bigint, text string")
+    one(5).write.parquet(path)
+    one(1).write.parquet(path + ".old")
+    assert [(r.doc_id, r.keep_id, r.group_size) for r in exact_dedup.deduplicate(spark, path).collect()] == [(5, 5, 1)]
+
+
 def test_archive_gives_back_every_record(spark):
     pages = [(1, "http://a", "<p>é</p>"), (2, "http://b", "<p>é</p>"), (3, None, None), (4, "http://c\r\nWARC-Type: x", ""), (5, "u", "WARC/1.1\r\n\r\n"), (None, "u", "z")]
     df = spark.createDataFrame([(*p, "own") for p in pages], "page_id bigint, url string, html string, sha256 string")
