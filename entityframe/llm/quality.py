@@ -55,6 +55,7 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     numbers = np.random.default_rng(5).integers(1, 1 << 63, 256, dtype=np.uint64)
     shapes = run_hashes(kind, np.flatnonzero(begins), np.flatnonzero(ends) + 1, numbers)
     repeats = np.concatenate([[False], words[1:] == words[:-1]])
+    repeats[bounds[:-1][bounds[:-1] < len(words)]] = False
     shapes = (shapes ^ (repeats * np.uint64(0x5555))) % np.uint64(SHAPE_BUCKETS)
     return (words % np.uint64(WORD_BUCKETS)).astype(np.int64), shapes.astype(np.int64) + WORD_BUCKETS, bounds
 
@@ -71,13 +72,14 @@ def random_vectors() -> np.ndarray:
 def context_sums(texts: pa.Array, sums: np.ndarray, index: np.ndarray) -> None:
     """Add to each bucket's row of ``sums`` the random vectors of the words and shapes beside it."""
     words, shapes, bounds = tokens(texts)
+    text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
     for lo in range(0, len(words), _POOL):
         hi = min(lo + _POOL, len(words))
-        both = index[words[max(lo - 1, 0) : hi + 1]] + index[shapes[max(lo - 1, 0) : hi + 1]]
         around = np.zeros((hi - lo, SIZE), np.float32)
-        around[0 if lo else 1 :] += both[: hi - lo - (0 if lo else 1)]
-        after = both[(2 if lo else 1) :]
-        around[: len(after)] += after
+        for step in (-1, 1):
+            beside = np.clip(np.arange(lo, hi) + step, 0, len(words) - 1)
+            here = (text[beside] == text[lo:hi]) & (beside != np.arange(lo, hi))
+            around[here] += index[words[beside[here]]] + index[shapes[beside[here]]]
         for buckets in (words[lo:hi], shapes[lo:hi]):
             order = buckets.argsort(kind="stable")
             distinct, at = np.unique(buckets[order], return_index=True)
@@ -163,10 +165,11 @@ class Classifier:
 def learn(docs: DataFrame, labels: DataFrame, most_labelled: int = 20_000) -> Classifier:
     """Fit on documents (doc_id, text) whose ``labels`` (doc_id, label 0 or 1) are known.
 
-    Uses at most ``most_labelled`` labelled documents, chosen by hash; null
-    labels are left out, and of a document's several labels the least counts.
-    Only sums of vectors and one pooled vector for each of these documents
-    reach the driver. Without any labels every score is one half.
+    Word vectors are summed over all documents. The network learns from at
+    most ``most_labelled`` labelled ones, chosen by hash; null labels are left
+    out, and of a document's several labels the least counts. Only the word
+    vectors and one pooled vector for each of these documents reach the
+    driver. Without any labels every score is one half.
     """
     chosen = labels.where("label is not null and doc_id is not null").groupBy("doc_id").agg(F.min("label").alias("label"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labelled)
@@ -180,7 +183,16 @@ def learn(docs: DataFrame, labels: DataFrame, most_labelled: int = 20_000) -> Cl
                 context_sums(span.column("text"), sums, index)
         yield pa.RecordBatch.from_arrays([pa.array([sums.tobytes()], pa.binary())], ["sums"])
 
-    sums = sum((np.frombuffer(r.sums, np.float32).reshape(index.shape) for r in sample.select("text").coalesce(8).mapInArrow(contexts, "sums binary").toLocalIterator()), 0 * index)
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(index.size)
+        for batch in batches:
+            for part in batch.column("sums"):
+                total += np.frombuffer(part.as_buffer(), np.float32)
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["sums"])
+
+    # Every task sends one table of sums; a few tasks add them up before the driver does.
+    parts = docs.select("text").mapInArrow(contexts, "sums binary").repartition(8).mapInArrow(merged, "sums binary")
+    sums = sum((np.frombuffer(r.sums).reshape(index.shape) for r in parts.toLocalIterator()), np.zeros(index.shape))
     length = np.linalg.norm(sums, axis=1, keepdims=True)
     vectors = (sums / np.maximum(length, 1) + index / 2).astype(np.float32)
 
