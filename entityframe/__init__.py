@@ -14,7 +14,7 @@ from entityframe.operators.paging import page, with_positions
 from entityframe.operators.project import read_kind, strict_violations, to_table
 from entityframe.operators.schema import infer_schema, inferred_types, property_types, sampled_types
 from entityframe.sources.lines import entities, parse_lines, valid_lines
-from entityframe.sources.store import read_store, write_lines
+from entityframe.sources.store import read_entities, read_store, write_lines
 
 __all__ = [
     "KeyClashError",
@@ -28,6 +28,7 @@ __all__ = [
     "page",
     "parse_lines",
     "property_types",
+    "read_entities",
     "read_kind",
     "read_store",
     "rows_to_documents",

@@ -22,8 +22,7 @@ from pyspark.sql import functions as F
 from entityframe.functions.encode import NULL_TAGGED, document_json, properties_json, tagged
 from entityframe.operators.paging import with_positions
 from entityframe.session import checkpoint_root
-from entityframe.sources.lines import entities
-from entityframe.sources.store import read_store, write_lines
+from entityframe.sources.store import read_entities, write_lines
 
 
 class KeyClashError(RuntimeError):
@@ -142,7 +141,7 @@ def insert_rows(
     checkpoint_root(spark)
     columns = columns or df.columns
     keyed = df.withColumn("key_path", path if path is not None else key_path(key_element(kind)))
-    stored = entities(read_store(spark, root, [kind])).select("kind", "key_id", "key_path", "load_no")
+    stored = read_entities(spark, root, [kind]).select("kind", "key_id", "key_path", "load_no")
     wanted = keyed.select(F.lit(kind).alias("kind"), F.element_at("key_path", -1)["id"].alias("key_id"))
     base = stored.select("kind", "key_id").unionByName(wanted).groupBy("kind").agg(F.max("key_id").alias("base_id"))
     keyed = assign_ids(keyed.withColumn("kind", F.lit(kind)), base, order).drop("kind").checkpoint()

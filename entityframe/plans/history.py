@@ -97,7 +97,7 @@ def key_conflicts(spark: SparkSession, tables: str) -> DataFrame:
         F.first("key_id").alias("key_id"),
         F.first("key_name").alias("key_name"),
         F.first("parent_name").alias("parent_name"),
-        F.count_distinct(F.coalesce(canonical_json(F.col("_v")), F.lit(ABSENT))).alias("n_values"),
+        F.count_distinct(F.coalesce(canonical_json(F.col("_v")), F.col("_v"), F.lit(ABSENT))).alias("n_values"),
         F.max_by(F.struct(F.col("_v").alias("v")), F.struct("load_no", "line_no")).alias("_latest"),
     )
     return per.where(F.col("n_values") > 1).select(*KEY_OUT, "property", "n_values", F.col("_latest.v").alias("latest"))

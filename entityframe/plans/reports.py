@@ -61,7 +61,7 @@ def ancestor_fanout(spark: SparkSession, tables: str) -> DataFrame:
 
 def account_order_totals(spark: SparkSession, tables: str) -> DataFrame:
     """Per account name that parents an order or is an account: order count and revenue."""
-    ents = store_entities(spark, tables)
+    ents = store_entities(spark, tables, ["account", "order"])
     orders = (
         of_kind(ents, "order")
         .where((F.col("parent_kind") == "account") & F.col("parent_name").isNotNull())
@@ -127,7 +127,7 @@ def sku_quantities(spark: SparkSession, tables: str) -> DataFrame:
 
 def device_reading_stats(spark: SparkSession, tables: str) -> DataFrame:
     """Per device parenting readings: count, failures, time span and temperature range."""
-    ents = store_entities(spark, tables)
+    ents = store_entities(spark, tables, ["device", "reading"])
     readings = of_kind(ents, "reading").where((F.col("parent_kind") == "device") & F.col("parent_name").isNotNull())
     at = exact("at", "timestampValue", "timestamp")
     temp = numeric("temp")
@@ -161,7 +161,7 @@ def daily_orders(spark: SparkSession, tables: str) -> DataFrame:
 
 def project_account_region(spark: SparkSession, tables: str) -> DataFrame:
     """Kind account on its declared schema, the nested region decoded as a struct."""
-    ents = store_entities(spark, tables)
+    ents = store_entities(spark, tables, ["account"])
     schema = declared_schema(read_table(spark, tables, "declared_fields"), "account")
     rows = to_table(of_kind(ents, "account"), schema, "lenient", keep=[F.col("key_name").alias("account")])
     return rows.select("account", "name", "tier", "credit", "active", "created", "region")

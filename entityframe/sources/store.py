@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from entityframe.sources.lines import folder_kind
+from entityframe.sources.lines import entities, folder_kind, latest_per_key, valid_lines
 
 LOAD_DIGITS = 20
 LINE_COLUMNS = ("path", "load_no", "line_no", "loaded_at", "value")
@@ -89,6 +89,20 @@ def read_store(spark: SparkSession, root: str, kinds: Sequence[str] | None = Non
     return lines
 
 
+def read_entities(spark: SparkSession, root: str, kinds: Sequence[str] | None = None) -> DataFrame:
+    """Entities of a store that grew by inserts: per key the line of its latest load.
+
+    Within a load the place in its file decides, which needs no line numbers
+    and so no shuffle of whole documents.
+    """
+    if not path_exists(spark, root):
+        return entities(empty_lines(spark))
+    raw = spark.read.schema(STORE_FILES).text(root)
+    if kinds is not None:
+        raw = raw.where(F.col("kind").isin(*kinds))
+    return latest_per_key(valid_lines(_file_lines(raw)), order=("load_no", "_block", "_row")).drop("_block", "_row")
+
+
 def write_lines(
     lines: DataFrame, root: str, rows_per_file: int | None = None, value: str = "value"
 ) -> None:
