@@ -34,7 +34,7 @@ END = 0  # stands for the end of a document among the word hashes
 TOP_WORDS, ENDINGS, STATES = 2048, 1024, 8
 _CHUNK = 64
 # The larger a block, the fewer times a word has to be counted and looked up.
-_BLOCK_BYTES = 16 << 20
+_BLOCK_BYTES = 12 << 20
 
 _BLOCKS = pa.schema([
     ("block", pa.int64()), ("chunks", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("train", pa.binary()), ("sizes", pa.binary()),
