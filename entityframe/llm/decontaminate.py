@@ -4,13 +4,15 @@ Passages and documents are compared as sequences of words. A window of an
 item's size is embedded by random walks: each step copies the current word
 and moves on or stays by a random bit of that word, so that after an edit
 both walks soon meet again and few edits leave the embeddings nearly equal
-position by position. Each of ``TABLES`` walks samples ``SYMBOLS`` positions;
-a window that equals an item in all samples of any walk is a candidate, and
-candidates are verified by exact edit distance.
-
-Windows are laid wherever a document has three words in a row from an item.
-That loses nothing: with the edits that ``most_edits`` allows, three
-unchanged words in a row always remain.
+position by position. Each of ``TABLES`` walks samples ``SYMBOLS`` positions,
+which form one key. The keys of all items are kept in a sorted table; looking
+up a window's keys there gives its candidates, which are verified by exact
+edit distance.
+
+Windows are laid only where they can matter: so that three words in a row
+stand where some item of that size has them. That loses nothing: with the
+edits that ``most_edits`` allows, three unchanged words in a row always
+remain. Items that share words and place share the window, however many.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from entityframe.llm.words import shingle_hashes, text_spans, word_hashes
+from entityframe.llm.words import mix, shingle_hashes, text_spans, word_hashes
 
 # With an edit in every fourth word a walk's sample still matches with a chance of about 0.15; 32 walks miss 1 in 200.
 TABLES, SYMBOLS, SEED_WORDS = 32, 2, 3
@@ -54,6 +56,21 @@ def embed(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray, ends: np.nda
     return out
 
 
+def _keys(samples: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """windows x TABLES: one number for all samples of a walk, its table and the window's size."""
+    keys = np.arange(1, TABLES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + sizes.astype(np.uint64)[:, None]
+    for symbol in range(SYMBOLS):
+        keys = mix(keys ^ samples[:, :, symbol])
+    return keys
+
+
+def _matching(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of a place in ``wanted`` and a place in the ascending ``ordered`` with the same value."""
+    first = np.searchsorted(ordered, wanted)
+    n = np.searchsorted(ordered, wanted, side="right") - first
+    return np.repeat(np.arange(len(wanted)), n), np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+
+
 def passage_edits(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
     """Fewest word edits between ``item`` and any run of ``text``, and where that run ends."""
     steps = np.arange(len(text) + 1)
@@ -68,57 +85,63 @@ def passage_edits(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
 class Items:
     """A block of items, ready to look up."""
 
-    ids: np.ndarray
+    ids: list[int | None]
     words: np.ndarray
     bounds: np.ndarray
-    samples: np.ndarray
+    keys: np.ndarray
+    key_item: np.ndarray
     seeds: np.ndarray
-    seed_item: np.ndarray
     seed_at: np.ndarray
+    seed_size: np.ndarray
 
     @classmethod
-    def of(cls, ids: list[int], texts: list[str]) -> Items:
+    def of(cls, ids: list[int | None], texts: list[str]) -> Items:
         words, bounds = word_hashes(pa.array(texts, pa.string()))
         seeds, seed_bounds = shingle_hashes(words, bounds, SEED_WORDS)
         item = np.repeat(np.arange(len(ids)), np.diff(seed_bounds))
         at = np.arange(len(seeds)) - seed_bounds[item]
-        long_enough = np.diff(bounds)[item] >= SEED_WORDS
-        order = np.flatnonzero(long_enough)[np.argsort(seeds[long_enough], kind="stable")]
-        samples = embed(words, bounds[:-1], np.diff(bounds), bounds[1:])
-        return cls(np.array(ids, np.int64), words, bounds, samples, seeds[order], item[order], at[order])
+        sizes = np.diff(bounds)
+        long_enough = sizes[item] >= SEED_WORDS
+        places = np.unique(np.rec.fromarrays([x[long_enough] for x in (seeds, at, sizes[item])], names="seed,at,size"))
+        usable = np.flatnonzero(sizes >= SEED_WORDS)
+        keys = _keys(embed(words, bounds[usable], sizes[usable], bounds[usable + 1]), sizes[usable]).ravel()
+        order = np.argsort(keys, kind="stable")
+        return cls(ids, words, bounds, keys[order], np.repeat(usable, TABLES)[order], places["seed"], places["at"], places["size"])
 
     def windows(self, words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Document, first word and item of each window that a shared seed suggests, each once."""
+        """Document, first word and size of each window in which three words stand where an item has them, each once."""
         grams, gram_bounds = shingle_hashes(words, bounds, SEED_WORDS)
         common = np.zeros(1 << 20, bool)
         common[self.seeds & np.uint64((1 << 20) - 1)] = True
         hits = np.flatnonzero(common[grams & np.uint64((1 << 20) - 1)])
-        first = np.searchsorted(self.seeds, grams[hits])
-        n = np.searchsorted(self.seeds, grams[hits], side="right") - first
-        which = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
-        hits = np.repeat(hits, n)
+        hit, which = _matching(self.seeds, grams[hits])
+        hits = hits[hit]
         doc = np.searchsorted(gram_bounds, hits, side="right") - 1
         start = np.maximum(hits - gram_bounds[doc] - self.seed_at[which], 0) + bounds[doc]
-        found = np.unique(np.stack([doc, start, self.seed_item[which]]), axis=1)
+        found = np.unique(np.stack([doc, start, self.seed_size[which]]), axis=1)
         return found[0], found[1], found[2]
 
-    def matches(self, texts: pa.Array) -> list[tuple[int, int, int, int, int]]:
+    def matches(self, texts: pa.Array) -> list[tuple[int, int | None, int, int, int]]:
         """For each text and item found in it: text, item id, first word of the window, item's words, edits."""
         words, bounds = word_hashes(texts)
-        doc, start, item = self.windows(words, bounds)
+        doc, start, size = self.windows(words, bounds)
         sizes = np.diff(self.bounds)
         allowed = most_edits(sizes)
         best: dict[tuple[int, int], tuple[int, int]] = {}
         for lo in range(0, len(doc), 2048):
-            d, s, i = doc[lo : lo + 2048], start[lo : lo + 2048], item[lo : lo + 2048]
-            near = (embed(words, s, sizes[i], bounds[d + 1]) == self.samples[i]).all(2).any(1)
-            for d1, s1, i1 in zip(d[near].tolist(), s[near].tolist(), i[near].tolist(), strict=True):
+            d, s, n = doc[lo : lo + 2048], start[lo : lo + 2048], size[lo : lo + 2048]
+            window, place = _matching(self.keys, _keys(embed(words, s, n, bounds[d + 1]), n).ravel())
+            near = np.unique(np.stack([window // TABLES, self.key_item[place]]), axis=1)
+            for at, i1 in near.T.tolist():
+                d1, s1 = int(d[at]), int(s[at])
                 own, slack = self.words[self.bounds[i1] : self.bounds[i1 + 1]], int(allowed[i1])
                 text = words[max(bounds[d1], s1 - slack) : min(bounds[d1 + 1], s1 + len(own) + slack)]
+                if np.isin(own, text, invert=True).sum() > slack:  # each of these words takes an edit
+                    continue
                 edits, _ = passage_edits(own, text)
                 if edits <= slack and (edits, s1) < best.get((d1, i1), (slack + 1, 0)):
                     best[d1, i1] = edits, s1
-        return [(d, int(self.ids[i]), int(s - bounds[d]), int(sizes[i]), e) for (d, i), (e, s) in best.items()]
+        return [(d, self.ids[i], int(s - bounds[d]), int(sizes[i]), e) for (d, i), (e, s) in best.items()]
 
 
 def item_blocks(benchmark: DataFrame, most_items: int) -> Iterator[Items]:
@@ -126,15 +149,15 @@ def item_blocks(benchmark: DataFrame, most_items: int) -> Iterator[Items]:
     items = benchmark.where("text is not null").select(F.col("item_id").cast("bigint").alias("item_id"), "text")
     n = -(-items.count() // most_items)
     for block in range(n):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n)) == block).toPandas()
-        yield Items.of([-1 if i != i or i is None else int(i) for i in rows["item_id"]], rows["text"].tolist())
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n)) == block).collect()
+        yield Items.of([r.item_id for r in rows], [r.text for r in rows])
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, most_items: int = 20_000) -> DataFrame:
     """Pairs of a document (doc_id, text) and an item found in it, with the words edited.
 
     Null or empty texts match nothing, as do items of under three words. Each
-    row that repeats a document or item is found again. A null item id is -1.
+    row that repeats a document or item is found again. Ids may be null.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     found = docs.sparkSession.createDataFrame([], _MATCH)

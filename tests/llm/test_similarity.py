@@ -9,6 +9,7 @@ import pytest
 
 import corpus_pipeline
 from entityframe.llm import decontaminate, line_dedup, shingle_join
+from entityframe.llm.words import word_hashes
 
 
 def shingles(text):
@@ -117,6 +118,25 @@ def test_documents_without_an_id_are_dropped_for_a_benchmark_passage(spark, tmp_
     assert {tuple(r) for r in left.collect()} == {(None, "nothing of it"), (1, None), (2, "another text")}
 
 
+def test_items_with_one_opening_share_their_windows():
+    rng = random.Random(7)
+    opening = " ".join(f"o{i}" for i in range(8))
+    items = [f"{opening} {' '.join(f'v{rng.randrange(10**6)}' for _ in range(24))}" for _ in range(500)]
+    known = decontaminate.Items.of(list(range(500)), items)
+    text = f"before {opening} and {items[3]} {opening} after"
+    doc, _, _ = known.windows(*word_hashes(pa.array([text])))
+    assert len(doc) < 100
+    assert [m[1] for m in known.matches(pa.array([text]))] == [3]
+
+
+def test_odd_items_and_documents(spark):
+    item = "one two three four five six seven"
+    docs = spark.createDataFrame([(1, f"x {item}", 5), (1, f"x {item}", 5), (None, item, 5), (2, "one two", 5)], "doc_id bigint, text string, item_id int")
+    items = spark.createDataFrame([(7, item, 1), (7, item, 1), (None, item, 1), (-1, "other words are here", 1)], "item_id bigint, text string, doc_id int")
+    found = decontaminate.find_passages(docs, items).collect()
+    assert sorted((r.doc_id or 0, r.item_id or 0) for r in found) == sorted((d, i) for d in (1, 1, 0) for i in (7, 7, 0))
+
+
 def test_passage_edits():
     item, text = np.array([1, 2, 3, 4]), np.array([9, 1, 2, 7, 4, 9])
     assert decontaminate.passage_edits(item, text)[0] == 1
