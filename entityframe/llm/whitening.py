@@ -11,7 +11,7 @@ it with its vector, and the two counts prove its number.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -134,7 +134,7 @@ def _cells(name: str, sums: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat)], ["cell", name])
 
 
-def _summed(rows: DataFrame, sums: callable, kind: str) -> np.ndarray:
+def _summed(rows: DataFrame, sums: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], kind: str) -> np.ndarray:
     """The sum over all tasks of the array that ``sums`` makes of a task's batches."""
     total = rows.mapInArrow(sums, f"cell bigint, part {kind}").groupBy("cell").agg(F.sum("part").alias("part")).toPandas()
     return total.sort_values("cell")["part"].to_numpy()
