@@ -17,6 +17,8 @@ from entityframe.operators.project import as_schema
 from entityframe.plans import imports, trends, typed_tables, upkeep
 from entityframe.session import work_dir
 from entityframe.sources.store import write_store_files
+from entityframe.streaming import parents
+from entityframe.streaming.parents import follow_orders, read_orders
 from entityframe.streaming.status import follow_status, read_changes
 from support import lines_frame
 
@@ -197,3 +199,37 @@ def test_status_changes_do_not_depend_on_micro_batches(spark):
             done = stop
             follow_status(spark, store, "reading", state, per_trigger)
         assert tuples(read_changes(spark, state)) == sorted(expected, key=repr)
+
+
+def test_orders_find_their_accounts_however_late(spark):
+    order = lambda account, i, **status: ("order", doc([("account", account), ("order", i)], **status))
+    account = lambda name, tier: ("account", doc([("account", name)], tier={"stringValue": tier}))
+    said = lambda text: {"status": {"stringValue": text}}
+    loads = [
+        [order("a", 1, **said("New ")), order("b", 1, status={"integerValue": "1"}), order("a", 1, **said("later line"))],
+        [account("c", "gold")],
+        [order("c", 2), order("never", 3, **said("x")), order("a", 1, **said("later load"))],
+        [account("a", ""), account("a", "later line"), ("account", doc([("account", 7)]))],
+        [account("b", "basic"), account("a", "later load")],
+        [order("a", 4, **said("y")), ("order", doc([("order", 5)])), ("order", doc([("device", "a"), ("order", 6)]))],
+    ]
+    expected = [("a", 1, "New ", "", 4), ("a", 4, "y", "", 6), ("b", 1, None, "basic", 5), ("c", 2, None, "gold", 3), ("never", 3, "x", None, None)]
+    for orders, accounts, stops in ((None, None, [6]), (1, None, [2, 6]), (None, 1, [3, 6])):
+        store, state, done = work_dir(spark, "store"), work_dir(spark, "orders"), 0
+        for stop in stops:  # the streams end and start again at each stop
+            for number in range(done + 1, stop + 1):
+                rows = loads[number - 1]
+                lines = lines_frame(spark, [text for _, text in rows], rows[0][0], load_no=number)
+                write_store_files(lines.withColumn("loaded_at", F.timestamp_seconds(F.lit(1_700_000_000 + number))), store)
+            done = stop
+            follow_orders(spark, store, state, orders, accounts)
+        assert tuples(read_orders(spark, state)) == sorted(expected, key=repr)
+
+
+def test_an_earlier_line_that_arrives_late_is_used(spark):
+    place = lambda load: (load, "f", 1)
+    known = spark.createDataFrame([("a", 1, place(5), "old"), ("a", None, place(6), "old tier"), ("b", 2, place(5), "other")], parents.USED)
+    new = spark.createDataFrame([("a", None, place(2), "tier")], parents.USED)
+    assert tuples(parents.joined(new, known)) == [("a", 1, "old", "tier", 5)]
+    new = spark.createDataFrame([("a", 1, place(3), "first")], parents.USED)
+    assert tuples(parents.joined(new, known)) == [("a", 1, "first", "old tier", 6)]
