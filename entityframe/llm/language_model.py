@@ -118,20 +118,42 @@ def _chunks(text: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return rows, np.repeat(np.arange(len(sizes)), n)
 
 
+def pieces(text: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The texts' chunks, each after the class that stands before it (-1 where a text begins)."""
+    rows, doc = _chunks(text, sizes)
+    before = np.full((len(rows), 1), -1)
+    goes_on = np.flatnonzero(doc[1:] == doc[:-1]) + 1
+    before[goes_on, 0] = rows[goes_on - 1, -1]
+    return np.concatenate([before, rows], 1)
+
+
 def expected_counts(rows: np.ndarray, start: np.ndarray, move: np.ndarray, emit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
-    """Expected starts, transitions and emissions over chunks (one step of Baum-Welch), by scaled forward and backward passes; and their log-likelihood."""
+    """Expected starts, transitions and emissions over ``pieces`` (one step of Baum-Welch), by scaled forward and backward passes; and their log-likelihood.
+
+    Only a text's first piece starts from ``start``. Any other goes on from the
+    word before it, whose state follows from that word and from how often the
+    model is in each state in the long run. So every word and every transition
+    of a text counts once, and pieces need nothing from each other.
+    """
     n_states, n_classes = emit.shape
     chance = np.concatenate([emit.T, np.ones((1, n_states))])  # class -1: nothing there
     first, moves, emissions = np.zeros(n_states), np.zeros_like(move), np.zeros((n_classes + 1, n_states))
     likelihood = 0.0
+    usual = start @ np.linalg.matrix_power(move, 1024)
     for lo in range(0, len(rows), 1024):
-        x = rows[lo : lo + 1024]
+        before, x = rows[lo : lo + 1024, 0], rows[lo : lo + 1024, 1:]
+        begins = before < 0
+        lead = usual * chance[before]
+        lead /= lead.sum(1, keepdims=True)
         seen = chance[x.T]
         ahead = np.empty((_CHUNK, len(x), n_states))
         scale = np.empty((_CHUNK, len(x), 1))
-        now = np.broadcast_to(start, (len(x), n_states))
+        now = lead
         for t in range(_CHUNK):
-            now = (now if t == 0 else now @ move) * seen[t]
+            now = now @ move
+            if t == 0:
+                now[begins] = start
+            now = now * seen[t]
             scale[t] = now.sum(1, keepdims=True)
             now = ahead[t] = now / scale[t]
         likelihood += float(np.log(scale).sum())
@@ -139,11 +161,11 @@ def expected_counts(rows: np.ndarray, start: np.ndarray, move: np.ndarray, emit:
         share = np.empty((_CHUNK, len(x), n_states))
         for t in range(_CHUNK - 1, -1, -1):
             share[t] = ahead[t] * back
-            if t:
-                seen_back = seen[t] * back / scale[t]
-                moves += move * (ahead[t - 1].T @ (seen_back * (x[:, t] >= 0)[:, None]))
-                back = seen_back @ move.T
-        first += share[0].sum(0)
+            seen_back = seen[t] * back / scale[t]
+            moved = (x[:, t] >= 0) if t else ~begins
+            moves += move * ((ahead[t - 1] if t else lead).T @ (seen_back * moved[:, None]))
+            back = seen_back @ move.T
+        first += share[0][begins].sum(0)
         cells = x.T.ravel() % (n_classes + 1)
         for k in range(n_states):
             emissions[:, k] += np.bincount(cells, share[:, :, k].ravel(), n_classes + 1)
@@ -219,7 +241,7 @@ def train(blocks: DataFrame, counts: DataFrame, least_gain: float = 0.0001, samp
     def chunks(words: np.ndarray, endings: np.ndarray, row: dict) -> np.ndarray:
         sizes, kept = np.frombuffer(row["sizes"], "<i4").astype(np.int64), np.frombuffer(row["train"], bool)
         text = model.classes(words, endings)[_text(row["text"])]
-        return _chunks(text[np.repeat(kept, sizes)], sizes[kept])[0]
+        return pieces(text[np.repeat(kept, sizes)], sizes[kept])
 
     rng = np.random.default_rng(17)
     n_classes = TOP_WORDS + ENDINGS
@@ -239,8 +261,8 @@ def train(blocks: DataFrame, counts: DataFrame, least_gain: float = 0.0001, samp
                 yield pa.RecordBatch.from_arrays([pa.array([drawn.astype("<i2").tobytes()], pa.binary())], ["chunks"])
 
     drawn = blocks.select("block", *columns).mapInArrow(draw, "chunks binary").toArrow()["chunks"].to_pylist()
-    sample = np.frombuffer(b"".join(drawn), "<i2").astype(np.int64).reshape(-1, _CHUNK)
-    state = _settled(state, lambda state: expected_counts(sample, *state), (sample >= 0).sum(), least_gain / 10)
+    sample = np.frombuffer(b"".join(drawn), "<i2").astype(np.int64).reshape(-1, _CHUNK + 1)
+    state = _settled(state, lambda state: expected_counts(sample, *state), (sample[:, 1:] >= 0).sum(), least_gain / 10)
 
     def expected_in_all(state: tuple) -> tuple:
         sizes = [STATES, STATES * STATES, STATES * n_classes, 1]
