@@ -7,8 +7,9 @@ line number, is removed, whether or not the earlier one stays itself.
 
 An exact set-similarity join finds them: tokens are ordered from rare to
 frequent, so alike lines share one of their first few tokens; lines with the
-same tokens are joined as one; sizes and positions rule out most candidates
-before their tokens are compared. Arrow batches are hashed with numpy; joins
+same tokens are joined as one. Sizes and positions rule out many candidates, and
+short bit marks of the sets most others, before any text is fetched to compare
+their tokens. Arrow batches are hashed with numpy; joins
 and grouping are DataFrame operations.
 """
 
@@ -36,8 +37,21 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return *shingle_hashes(*word_hashes(lines.flatten()), TOKEN_WORDS), pc.list_parent_indices(lines).to_numpy()
 
 
+def _marks(tokens: np.ndarray, start: np.ndarray) -> list[np.ndarray]:
+    """Of each set of tokens (from one start to the next) 128 bits, in two numbers: which bits an odd number of its tokens fall on.
+
+    A token that two sets share changes both alike, so their marks differ in at
+    most as many bits as there are tokens in only one of them.
+    """
+    if not len(start):
+        return [np.zeros(0, np.int64)] * 2
+    bit = np.uint64(1) << (tokens & np.uint64(63))
+    half = (tokens >> np.uint64(6)) & np.uint64(1)
+    return [np.bitwise_xor.reduceat(np.where(half == i, bit, np.uint64(0)), start).view(np.int64) for i in (0, 1)]
+
+
 def _line_sets(docs: DataFrame, counts: np.ndarray) -> DataFrame:
-    """Each line that has words: its place, number of distinct tokens, a hash of them all, and the first of them.
+    """Each line that has words: its place, number of distinct tokens, a hash and the marks of them all, and the first of them.
 
     Of equal sets in a batch only one comes with its first tokens, so that a
     very common line does not burden the joins.
@@ -57,6 +71,7 @@ def _line_sets(docs: DataFrame, counts: np.ndarray) -> DataFrame:
                 filled, start, n = np.unique(line, return_index=True, return_counts=True)
                 first = n - -(-PERCENT * n // 100) + 1
                 name = mix(np.add.reduceat(mix(tokens), start)) if len(start) else tokens
+                low, high = _marks(tokens, start)
                 once = np.zeros(len(name), bool)
                 once[np.unique(name, return_index=True)[1]] = True
                 first *= once
@@ -67,10 +82,12 @@ def _line_sets(docs: DataFrame, counts: np.ndarray) -> DataFrame:
                     "n": pa.array(n, pa.int32()),
                     "first": pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(first)), pa.int32()), pa.array(rank[in_first].view(np.int64))),
                     "id": pa.array(name.view(np.int64)),
+                    "low": pa.array(low),
+                    "high": pa.array(high),
                 }
                 yield pa.RecordBatch.from_pydict(columns)
 
-    return docs.mapInArrow(sets, "doc_id bigint, line_no int, n int, first array<bigint>, id bigint")
+    return docs.mapInArrow(sets, "doc_id bigint, line_no int, n int, first array<bigint>, id bigint, low bigint, high bigint")
 
 
 def _alike(size: Column, other: Column, shared: Column) -> Column:
@@ -78,11 +95,16 @@ def _alike(size: Column, other: Column, shared: Column) -> Column:
 
 
 def _candidates(rows: DataFrame) -> DataFrame:
-    """Of rows with a line x and an earlier line y at the same token, the pairs that sizes and positions allow."""
+    """Of rows with a line x and an earlier line y at the same token, the pairs that sizes, positions and marks allow.
+
+    They are stored, so that Spark sees how few they are before it joins them with the texts.
+    """
     n_x, n_y = F.col("x.n"), F.col("y.n")
     at = lambda r: F.struct(F.col(f"{r}.doc_id").alias("doc_id"), F.col(f"{r}.line_no").alias("line_no")).alias(r)
     possible = _alike(n_x, n_y, F.least(n_x - F.col("x.at"), n_y - F.col("y.at")))
-    return rows.where(possible).select(at("x"), at("y")).distinct()
+    apart = sum(F.bit_count(F.col(f"x.{half}").bitwiseXOR(F.col(f"y.{half}"))) for half in ("low", "high"))
+    possible &= apart * (100 + PERCENT) <= (n_x + n_y) * (100 - PERCENT)
+    return stored(rows.where(possible).select(at("x"), at("y")).distinct(), "candidate-lines")
 
 
 def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -115,11 +137,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").where("doc_id is not null")
     sets = stored(_line_sets(docs, shingle_counts(docs, lambda texts: _tokens(texts)[0], _BUCKETS)), "line-sets")
     at = F.struct("doc_id", "line_no")
-    firsts = stored(sets.groupBy("id").agg(F.min(at).alias("place"), F.min("n").alias("n")), "distinct-lines")
+    firsts = stored(sets.groupBy("id").agg(F.min(at).alias("place"), *(F.min(c).alias(c) for c in ("n", "low", "high"))), "distinct-lines")
     by_token = Window.partitionBy("token")
     tokens = sets.select("id", F.posexplode("first").alias("at", "token"))
     several = tokens.withColumn("least", F.min("id").over(by_token)).withColumn("most", F.max("id").over(by_token)).where("least < most")
-    row = F.struct("place.doc_id", "place.line_no", "n", "at")
+    row = F.struct("place.doc_id", "place.line_no", "n", "at", "low", "high")
     shared = several.select("token", "id", "at").distinct().join(firsts, "id").select("token", row.alias("x"))
     shared = stored(shared.withColumn("y", F.min("x").over(by_token)), "shared-tokens")
 
@@ -129,7 +151,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     rest = shared.select("token", "x", "x.doc_id", "x.line_no").join(done, ["doc_id", "line_no"], "left_anti").select("token", "x")
     earlier = shared.select("token", F.col("x").alias("y"), F.col("y").alias("seen"))
     later = rest.join(earlier, "token").where((F.col("y") < F.col("x")) & (F.col("y") != F.col("seen")))
-    later = stored(_candidates(later), "later-lines")
+    later = _candidates(later)
     if not later.isEmpty():
         found = found.unionAll(_verified(later, docs))
 
