@@ -37,17 +37,14 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return *shingle_hashes(*word_hashes(lines.flatten()), TOKEN_WORDS), pc.list_parent_indices(lines).to_numpy()
 
 
-def _marks(tokens: np.ndarray, start: np.ndarray) -> list[np.ndarray]:
-    """Of each set of tokens (from one start to the next) 128 bits, in two numbers: which bits an odd number of its tokens fall on.
+def _marks(tokens: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Of each set of tokens (from one start to the next) 64 bits: those that an odd number of its tokens fall on.
 
     A token that two sets share changes both alike, so their marks differ in at
     most as many bits as there are tokens in only one of them.
     """
-    if not len(start):
-        return [np.zeros(0, np.int64)] * 2
-    bit = np.uint64(1) << (tokens & np.uint64(63))
-    half = (tokens >> np.uint64(6)) & np.uint64(1)
-    return [np.bitwise_xor.reduceat(np.where(half == i, bit, np.uint64(0)), start).view(np.int64) for i in (0, 1)]
+    bits = np.uint64(1) << (tokens & np.uint64(63))
+    return np.bitwise_xor.reduceat(bits, start) if len(start) else bits
 
 
 def _line_sets(docs: DataFrame, counts: np.ndarray) -> DataFrame:
@@ -71,7 +68,6 @@ def _line_sets(docs: DataFrame, counts: np.ndarray) -> DataFrame:
                 filled, start, n = np.unique(line, return_index=True, return_counts=True)
                 first = n - -(-PERCENT * n // 100) + 1
                 name = mix(np.add.reduceat(mix(tokens), start)) if len(start) else tokens
-                low, high = _marks(tokens, start)
                 once = np.zeros(len(name), bool)
                 once[np.unique(name, return_index=True)[1]] = True
                 first *= once
@@ -82,12 +78,11 @@ def _line_sets(docs: DataFrame, counts: np.ndarray) -> DataFrame:
                     "n": pa.array(n, pa.int32()),
                     "first": pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(first)), pa.int32()), pa.array(rank[in_first].view(np.int64))),
                     "id": pa.array(name.view(np.int64)),
-                    "low": pa.array(low),
-                    "high": pa.array(high),
+                    "marks": pa.array(_marks(tokens, start).view(np.int64)),
                 }
                 yield pa.RecordBatch.from_pydict(columns)
 
-    return docs.mapInArrow(sets, "doc_id bigint, line_no int, n int, first array<bigint>, id bigint, low bigint, high bigint")
+    return docs.mapInArrow(sets, "doc_id bigint, line_no int, n int, first array<bigint>, id bigint, marks bigint")
 
 
 def _alike(size: Column, other: Column, shared: Column) -> Column:
@@ -102,7 +97,7 @@ def _candidates(rows: DataFrame) -> DataFrame:
     n_x, n_y = F.col("x.n"), F.col("y.n")
     at = lambda r: F.struct(F.col(f"{r}.doc_id").alias("doc_id"), F.col(f"{r}.line_no").alias("line_no")).alias(r)
     possible = _alike(n_x, n_y, F.least(n_x - F.col("x.at"), n_y - F.col("y.at")))
-    apart = sum(F.bit_count(F.col(f"x.{half}").bitwiseXOR(F.col(f"y.{half}"))) for half in ("low", "high"))
+    apart = F.bit_count(F.col("x.marks").bitwiseXOR(F.col("y.marks")))
     possible &= apart * (100 + PERCENT) <= (n_x + n_y) * (100 - PERCENT)
     return stored(rows.where(possible).select(at("x"), at("y")).distinct(), "candidate-lines")
 
@@ -137,17 +132,21 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").where("doc_id is not null")
     sets = stored(_line_sets(docs, shingle_counts(docs, lambda texts: _tokens(texts)[0], _BUCKETS)), "line-sets")
     at = F.struct("doc_id", "line_no")
-    firsts = stored(sets.groupBy("id").agg(F.min(at).alias("place"), *(F.min(c).alias(c) for c in ("n", "low", "high"))), "distinct-lines")
+    firsts = sets.groupBy("id").agg(F.min(at).alias("place"), F.max(at).alias("last"), F.min("n").alias("n"), F.min("marks").alias("marks"))
+    firsts = stored(firsts, "distinct-lines")
     by_token = Window.partitionBy("token")
     tokens = sets.select("id", F.posexplode("first").alias("at", "token"))
     several = tokens.withColumn("least", F.min("id").over(by_token)).withColumn("most", F.max("id").over(by_token)).where("least < most")
-    row = F.struct("place.doc_id", "place.line_no", "n", "at", "low", "high")
+    row = F.struct("place.doc_id", "place.line_no", "n", "at", "marks")
     shared = several.select("token", "id", "at").distinct().join(firsts, "id").select("token", row.alias("x"))
-    shared = stored(shared.withColumn("y", F.min("x").over(by_token)), "shared-tokens")
+    shared = shared.withColumn("y", F.min("x").over(by_token)).withColumn("lines", F.count("*").over(by_token))
+    shared = stored(shared, "shared-tokens")
 
     same_place = (F.col("x.doc_id") == F.col("y.doc_id")) & (F.col("x.line_no") == F.col("y.line_no"))
     found = stored(_verified(_candidates(shared.where(~same_place)), docs), "repeated-lines")
     done = found.select(F.col("x.doc_id").alias("doc_id"), F.col("x.line_no").alias("line_no"))
+    # Where only two lines share a token, they have been compared.
+    shared = shared.where("lines > 2")
     rest = shared.select("token", "x", "x.doc_id", "x.line_no").join(done, ["doc_id", "line_no"], "left_anti").select("token", "x")
     earlier = shared.select("token", F.col("x").alias("y"), F.col("y").alias("seen"))
     later = rest.join(earlier, "token").where((F.col("y") < F.col("x")) & (F.col("y") != F.col("seen")))
@@ -155,7 +154,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     if not later.isEmpty():
         found = found.unionAll(_verified(later, docs))
 
-    copies = sets.select("doc_id", "line_no", "id").join(firsts, "id").where(at != F.col("place"))
+    repeated = stored(firsts.where("place < last").select("id", "place"), "copied-lines")
+    copies = sets.select("doc_id", "line_no", "id").join(repeated, "id").where(at != F.col("place"))
     return copies.select("doc_id", "line_no").unionAll(found.select("x.doc_id", "x.line_no")).distinct()
 
 
