@@ -90,10 +90,7 @@ def _alike(size: Column, other: Column, shared: Column) -> Column:
 
 
 def _candidates(rows: DataFrame) -> DataFrame:
-    """Of rows with a line x and an earlier line y at the same token, the pairs that sizes, positions and marks allow.
-
-    They are stored, so that Spark sees how few they are before it joins them with the texts.
-    """
+    """Of rows with a line x and an earlier line y at the same token, the pairs that sizes, positions and marks allow."""
     n_x, n_y = F.col("x.n"), F.col("y.n")
     at = lambda r: F.struct(F.col(f"{r}.doc_id").alias("doc_id"), F.col(f"{r}.line_no").alias("line_no")).alias(r)
     possible = _alike(n_x, n_y, F.least(n_x - F.col("x.at"), n_y - F.col("y.at")))
@@ -105,6 +102,8 @@ def _candidates(rows: DataFrame) -> DataFrame:
 def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The x of each pair whose lines are alike."""
     wanted = pairs.select(F.explode(F.array("x", "y")).alias("at")).groupBy("at.doc_id").agg(F.collect_set("at.line_no").alias("line_nos"))
+    # Stored, so that Spark sees how short this list is before it decides whether to shuffle all texts.
+    wanted = stored(wanted, "wanted-lines")
     split = F.split("text", "\n")
     lines = docs.join(wanted, "doc_id").select("doc_id", "line_nos", split.alias("lines"))
     line = lambda i: F.struct(i.alias("line_no"), F.get("lines", i).alias("line"))
