@@ -149,3 +149,22 @@ def test_empty_corpus(spark):
     assert shingle_join.near_duplicates(none).count() == 0
     assert line_dedup.without_repeated_lines(none).count() == 0
     assert decontaminate.find_passages(none, none.withColumnRenamed("doc_id", "item_id")).count() == 0
+
+
+def test_marks_differ_in_no_more_bits_than_sets_in_tokens():
+    rng = np.random.default_rng(5)
+    pool = rng.integers(0, 1 << 63, 300, dtype=np.uint64)
+    sets = [rng.choice(pool, n, replace=False) for n in (1, 1, 2, 40, 41, 64, 65, 200, 299, 300)]
+    marks = line_dedup._marks(np.concatenate(sets), np.cumsum([0] + [len(s) for s in sets[:-1]]))
+    for x, of_x in zip(sets, marks, strict=True):
+        for y, of_y in zip(sets, marks, strict=True):
+            assert int(of_x ^ of_y).bit_count() <= len(np.setxor1d(x, y))
+    assert len(line_dedup._marks(pool[:0], np.zeros(0, np.int64))) == 0
+
+
+def test_lines_alike_only_to_later_ones_at_a_shared_token_are_found(spark):
+    words = [f"w{i}" for i in range(60)]
+    other = words[:12] + [f"x{i}" for i in range(48)]
+    lines = [" ".join(other), " ".join(words), " ".join(words[:-1] + ["end"]), " ".join(["start"] + words[1:])]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert {tuple(r) for r in line_dedup.repeated_lines(docs).collect()} == {(2, 0), (3, 0)}
