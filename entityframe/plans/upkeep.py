@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from entityframe.functions.encode import document_json, properties_map_json, tagged
 from entityframe.plans.common import exact, numeric, small, store_entities, store_lines
 from entityframe.plans.reports import of_kind
-from entityframe.session import work_dir
-from entityframe.sources.lines import entities, folder_kind, parse_lines
-from entityframe.sources.store import read_store, write_lines, write_store_files
+from entityframe.session import checkpoint_root, work_dir
+from entityframe.sources.lines import entities, parse_lines
+from entityframe.sources.store import packed_files, read_store, write_lines, write_packed, write_store_files
 
 TOTALS = ("order_count", "revenue")
 
@@ -69,7 +69,9 @@ def lines_below(lines: DataFrame, ancestors: DataFrame) -> DataFrame:
     # Of a path's starts at most one entry per ancestor matches; the ancestors are compared as text.
     wanted = ancestors.select(F.to_json("key_path").alias("_start")).distinct()
     hits = parsed.select("path", "line_no", F.explode(F.transform(starts, lambda s: F.to_json(s))).alias("_start"))
-    hits = hits.join(small(wanted), "_start", "left_semi").select("path", "line_no").distinct()
+    checkpoint_root(lines.sparkSession)
+    # Kept, so that documents are parsed once however often the lines are read.
+    hits = hits.join(small(wanted), "_start", "left_semi").select("path", "line_no").distinct().checkpoint()
     found = lines.join(hits.withColumn("below", F.lit(True)), ["path", "line_no"], "left")
     return found.select(*lines.columns, F.coalesce("below", F.lit(False)).alias("below"))
 
@@ -77,19 +79,14 @@ def lines_below(lines: DataFrame, ancestors: DataFrame) -> DataFrame:
 def erase(lines: DataFrame, ancestors: DataFrame, root: str) -> DataFrame:
     """Write ``lines`` without those below ``ancestors`` to a new store at ``root``; per path: lines, erased and left.
 
-    What is left is counted in the new store.
+    The new store is packed: each line keeps its path and number. What is left is counted in it.
     """
     spark = lines.sparkSession
     marked = lines_below(lines, ancestors)
-    counts = marked.groupBy("path", "load_no").agg(
-        F.count(F.lit(1)).alias("n_lines"), F.sum(F.col("below").cast("bigint")).alias("n_erased")
-    )
-    write_store_files(marked.where(~F.col("below")).drop("below"), root)
-    file = F.regexp_extract("path", r"/file=([^/]+)/", 1)
-    left = read_store(spark, root).groupBy(folder_kind(F.col("path")).alias("kind"), "load_no", file.alias("file"))
-    left = left.agg(F.count(F.lit(1)).alias("n_left"))
-    named = counts.withColumn("kind", folder_kind(F.col("path"))).withColumn("file", F.regexp_extract("path", r"[^/]+$", 0))
-    out = named.join(left, ["kind", "load_no", "file"], "left")
+    counts = marked.groupBy("path").agg(F.count(F.lit(1)).alias("n_lines"), F.sum(F.col("below").cast("bigint")).alias("n_erased"))
+    write_packed(marked.where(~F.col("below")).drop("below"), root, packed_files(lines))
+    left = read_store(spark, root).groupBy("path").agg(F.count(F.lit(1)).alias("n_left"))
+    out = counts.join(left, "path", "left")
     return out.select("path", "n_lines", "n_erased", F.coalesce("n_left", F.lit(0).cast("bigint")).alias("n_left"))
 
 

@@ -173,6 +173,19 @@ def test_erasing_takes_all_versions_and_descendants(spark):
     assert again.agg(F.sum("n_erased")).first()[0] == 0
 
 
+def test_store_left_after_erasing_has_few_files(spark):
+    docs = [doc([("account", "a")]), "junk", doc([("account", "b")])]
+    lines = lines_frame(spark, docs, "account").drop("load_no").join(spark.range(1, 13, 1, 1).withColumnRenamed("id", "load_no"))
+    lines = lines.withColumn("path", F.format_string("store/account/%020d/part-00000.jsonl", "load_no")).coalesce(1)
+    closed = entities(lines).where("key_name = 'a'").select("key_path")
+    root = work_dir(spark, "store")
+    assert {tuple(r)[1:] for r in upkeep.erase(lines, closed, root).collect()} == {(3, 1, 2)}
+    left = read_store(spark, root)
+    assert len(left.inputFiles()) == 1
+    columns = ["path", "load_no", "line_no", "loaded_at", "value"]
+    assert sorted(left.select(*columns).collect()) == sorted(lines.where("line_no > 1").select(*columns).collect())
+
+
 def test_status_changes_do_not_depend_on_micro_batches(spark):
     rng = random.Random(4)
     loads = []

@@ -12,7 +12,7 @@ from support import lines_frame
 from entityframe.plans.streams import fixed_schemas, ingest_kinds
 from entityframe.session import work_dir
 from entityframe.sources.lines import valid_lines
-from entityframe.sources.store import read_store, store_kinds, write_lines, write_store_files
+from entityframe.sources.store import read_store, store_kinds, stream_lines, write_lines, write_packed, write_store_files
 from entityframe.streaming.kinds import drain, stream_kind
 from entityframe.streaming.merge import merge_batch, read_merged
 
@@ -39,6 +39,20 @@ def test_copied_store_keeps_line_numbers(spark):
     assert [(r.load_no, r.line_no, r.value) for r in got] == [(5, i + 1, d) for i, d in enumerate(docs)]
 
 
+def test_packed_store_streams_whole_files_in_load_order(spark):
+    root, taken = work_dir(spark, "teststore"), []
+    for first in (1, 7):
+        lines = lines_frame(spark, [doc(1, 1), "", doc(2, 2)], "test", load_no=first)
+        for load in range(first + 1, first + 6):
+            lines = lines.unionAll(lines_frame(spark, [doc(1, load)], "test", load_no=load))
+        write_packed(lines, root, files=3)
+    drain(stream_lines(spark, root, "test", 1), work_dir(spark, "cp"), batch=lambda df, _: taken.append(
+        sorted((r.load_no, r.line_no) for r in df.collect())))
+    expected = [(load, line) for load in range(1, 13) for line in range(1, 4 if load in (1, 7) else 2)]
+    assert [place for batch in taken for place in batch] == expected
+    assert 4 <= len(taken) <= 6 and not {p[0] for p in taken[0]} & {p[0] for p in taken[1]}
+
+
 def test_stream_delivers_every_valid_line_once(spark):
     # Key 1 is stored twice: a stream delivers lines, not entities.
     root = store_with(spark, {1: [doc(1, 10), doc(2, 20), "{broken"], 2: [doc(1, 11), doc(3, None)]})
