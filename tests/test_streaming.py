@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from support import lines_frame
+from entityframe.plans import streams
 from entityframe.plans.streams import fixed_schemas, ingest_kinds
 from entityframe.session import work_dir
 from entityframe.sources.lines import valid_lines
@@ -53,6 +54,27 @@ def test_packed_store_streams_whole_files_in_load_order(spark):
     assert 4 <= len(taken) <= 6 and not {p[0] for p in taken[0]} & {p[0] for p in taken[1]}
 
 
+def test_bounded_consumers_are_served_at_the_same_time(spark, tmp_path, monkeypatch):
+    lines = lines_frame(spark, [doc(1, 1), "", doc(2, 2)], "test").drop("load_no")
+    lines = lines.join(spark.range(1, 6, 1, 1).withColumnRenamed("id", "load_no"))
+    lines = lines.withColumn("path", F.format_string("store/test/%020d/part-00000.jsonl", "load_no")).coalesce(1)
+    lines.write.parquet(f"{tmp_path}/entity_lines.parquet")
+    rows = [("one", "test", 1), ("two", "test", 2), ("none", "other", 1), ("free", "test", None)]
+    settings = spark.createDataFrame(rows, "consumer string, kind string, files_per_trigger int")
+    settings.write.parquet(f"{tmp_path}/stream_consumers.parquet")
+    running = []
+
+    def watched(*args, **options):
+        query = drain(*args, **options)
+        running.append(len(spark.streams.active))
+        return query
+
+    monkeypatch.setattr(streams, "drain", watched)
+    got = {tuple(r) for r in streams.stream_bounded_intake(spark, str(tmp_path)).collect()}
+    assert got == {("one", 5, 5), ("two", 5, 3), ("none", 0, 0)}
+    assert max(running) == 2
+
+
 def test_stream_delivers_every_valid_line_once(spark):
     # Key 1 is stored twice: a stream delivers lines, not entities.
     root = store_with(spark, {1: [doc(1, 10), doc(2, 20), "{broken"], 2: [doc(1, 11), doc(3, None)]})
