@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from entityframe import KeyClashError, entities, insert_rows, read_kind, read_store
-from entityframe.operators.load import key_element
+from entityframe.operators.load import assign_ids, key_element
 from entityframe.operators.project import as_schema
 from entityframe.plans import imports, trends, typed_tables, upkeep
 from entityframe.session import work_dir
@@ -56,6 +56,22 @@ def test_insert_completes_keys_and_returns_them(spark):
     assert read_store(spark, root).count() == 6
 
 
+def test_rows_of_one_kind_get_their_ids_in_many_tasks(spark):
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name, None) for name in conf}
+    rows = spark.range(400).select("id", F.lit("k").alias("kind"), F.array(key_element("k")).alias("key_path"))
+    base = spark.createDataFrame([("k", 10)], "kind string, base_id bigint").groupBy("kind").agg(F.max("base_id").alias("base_id"))
+    try:
+        for name, value in conf.items():
+            spark.conf.set(name, value)
+        got = assign_ids(rows, base, order="id").select("id", F.col("key_path")[0]["id"], F.spark_partition_id()).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    assert sorted((i, new) for i, new, _ in got) == [(i, i + 11) for i in range(400)]
+    assert len({task for *_, task in got}) > 1
+
+
 def test_orders_are_imported_below_their_customers(spark):
     customers = spark.createDataFrame([(5, "Ann"), (6, None)], "c_custkey bigint, c_name string")
     orders = spark.createDataFrame(
