@@ -16,6 +16,7 @@ from entityframe.sources.lines import valid_lines
 from entityframe.sources.store import read_store, store_kinds, stream_lines, write_lines, write_packed, write_store_files
 from entityframe.streaming.kinds import drain, stream_kind
 from entityframe.streaming.merge import merge_batch, read_merged
+from entityframe.streaming.windows import follow_windows, read_windows
 
 
 def doc(key_id: int, idx: int | None, message: str = "Hello") -> str:
@@ -143,3 +144,32 @@ def test_valid_lines_of_stream_and_scan_agree(spark):
     drain(stream_kind(spark, root, "test", keep=["key_id"]), work_dir(spark, "cp"), path=out)
     streamed = spark.read.parquet(out).select("key_id")
     assert scan.exceptAll(streamed).count() == 0 and streamed.exceptAll(scan).count() == 0
+
+
+def reading(key_id: int, at: str, temp: str = '{"doubleValue":1.5}') -> str:
+    return (
+        f'{{"key":{{"path":[{{"kind":"reading","id":"{key_id}"}}]}},"properties":{{"at":{{"timestampValue":"2024-01-01T{at}:00Z"}},'
+        f'"temp":{temp}}}}}'
+    )
+
+
+def test_late_readings_do_not_depend_on_micro_batches(spark):
+    files = [
+        [reading(1, "10:10"), reading(2, "10:50", '{"doubleValue":"NaN"}')],
+        [reading(3, "13:30", '{"integerValue":"3"}')],
+        [reading(4, "10:20")],  # 13:30 does not count yet
+        [reading(5, "11:59"), reading(6, "12:29"), "junk"],  # the first one's window is over by 12:30
+        ["junk"],
+        [reading(7, "12:00", '{"nullValue":null}'), reading(8, "10:00")],
+    ]
+    lines = None
+    for load, docs in enumerate(files, 1):
+        one = lines_frame(spark, docs, "reading", load_no=load)
+        lines = one if lines is None else lines.unionAll(one)
+    store = work_dir(spark, "teststore")
+    write_packed(lines, store, files=6)
+    for per_trigger in (1, 2, None):
+        state = work_dir(spark, "windows")
+        follow_windows(spark, store, "reading", state, "1 hour", "1 hour", per_trigger)
+        got = read_windows(spark, state).select(F.unix_seconds("window_start") % 86400 / 3600, "n", "n_temp", "avg_temp")
+        assert sorted(tuple(r) for r in got.collect()) == [(10, 3, 2, 1.5), (12, 2, 1, 1.5), (13, 1, 1, 3.0)]
