@@ -38,3 +38,10 @@ def test_streams_of_inserted_entities_number_no_lines(spark, monkeypatch):
     arrive = lambda: roundtrip.store_as_kind(spark, rows.where("idx >= 4"), "test", root=root, load_no=2)
     assert {tuple(r) for r in streams.restart_runs(spark, root, "test", arrive, "idx").collect()} == {(1, 4, 0, 3), (2, 2, 4, 5)}
     assert calls == []
+
+
+def test_a_page_of_a_stored_kind_reads_parsed_entities(spark):
+    root = roundtrip.store_as_kind(spark, spark.range(9).withColumnRenamed("id", "idx"), "test")
+    page = roundtrip.stored_page(spark, root, "test", 2, 3, ["idx"])
+    assert page.inputFiles() == []
+    assert [(r.position, r.idx) for r in page.orderBy("position").collect()] == [(2, 2), (3, 3), (4, 4)]
