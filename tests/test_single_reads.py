@@ -45,3 +45,11 @@ def test_a_page_of_a_stored_kind_reads_parsed_entities(spark):
     page = roundtrip.stored_page(spark, root, "test", 2, 3, ["idx"])
     assert page.inputFiles() == []
     assert [(r.position, r.idx) for r in page.orderBy("position").collect()] == [(2, 2), (3, 3), (4, 4)]
+
+
+def test_a_clashing_batch_is_checked_against_parsed_entities(spark, monkeypatch):
+    known = []
+    real = roundtrip.insert
+    monkeypatch.setattr(roundtrip, "insert", lambda docs, root, keys, **k: known.append(keys.inputFiles()) or real(docs, root, keys, **k))
+    got = roundtrip.insert_clash_check(spark, spark.range(9).withColumnRenamed("id", "idx"), "test", n=3)
+    assert tuple(got.first()) == (9, 9, True) and known == [[]]
