@@ -53,3 +53,13 @@ def test_a_clashing_batch_is_checked_against_parsed_entities(spark, monkeypatch)
     monkeypatch.setattr(roundtrip, "insert", lambda docs, root, keys, **k: known.append(keys.inputFiles()) or real(docs, root, keys, **k))
     got = roundtrip.insert_clash_check(spark, spark.range(9).withColumnRenamed("id", "idx"), "test", n=3)
     assert tuple(got.first()) == (9, 9, True) and known == [[]]
+
+
+def test_requests_by_client_parse_the_store_once(spark, lines, monkeypatch):
+    at = dt.datetime(2024, 1, 1, 12)
+    rows = [(1, "a", "test", 0, 1, at), (2, "a", "test", 5, 1, at), (3, "a", "none", 0, 0, at)]
+    requests = spark.createDataFrame(rows, "request_id bigint, client string, kind string, page_offset bigint, page_limit bigint, requested_at timestamp")
+    requests.write.parquet(f"{lines}/page_requests.parquet")
+    calls = counted(monkeypatch, paging_queries, "store_entities")
+    got = paging_queries.page_requests_by_client(spark, lines).drop("day").collect()
+    assert [tuple(r) for r in got] == [("a", 3, 1, 2, 1)] and len(calls) == 1
