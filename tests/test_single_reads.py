@@ -63,3 +63,15 @@ def test_requests_by_client_parse_the_store_once(spark, lines, monkeypatch):
     calls = counted(monkeypatch, paging_queries, "store_entities")
     got = paging_queries.page_requests_by_client(spark, lines).drop("day").collect()
     assert [tuple(r) for r in got] == [("a", 3, 1, 2, 1)] and len(calls) == 1
+
+
+def test_bulk_insert_parses_the_store_once_before_it_writes(spark, lines, monkeypatch):
+    rows = spark.createDataFrame(
+        [(1, 1, None), (2, 1, 9), (3, 2, 2)], "stage_id bigint, batch_no bigint, key_id bigint"
+    ).withColumn("kind", F.lit("test"))
+    for name in ("key_name", "parent_name", *staging.STAGED_PROPERTIES):
+        rows = rows.withColumn(name, F.lit(None).cast("string"))
+    rows.write.parquet(f"{lines}/staged_rows.parquet")
+    calls = counted(monkeypatch, staging, "store_entities", "store_valid_lines")
+    assert sorted(tuple(r) for r in staging.bulk_insert_batches(spark, lines).collect()) == [(1, 2, 0, True), (2, 1, 1, False)]
+    assert len(calls) == 1
