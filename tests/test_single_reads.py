@@ -75,3 +75,5 @@ def test_bulk_insert_parses_the_store_once_before_it_writes(spark, lines, monkey
     calls = counted(monkeypatch, staging, "store_entities", "store_valid_lines")
     assert sorted(tuple(r) for r in staging.bulk_insert_batches(spark, lines).collect()) == [(1, 2, 0, True), (2, 1, 1, False)]
     assert len(calls) == 1
+    assert [tuple(r) for r in staging.insert_then_scan(spark, lines).collect()] == [("test", 2, 2, 4)]
+    assert len(calls) == 2
