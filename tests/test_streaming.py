@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import json
 import uuid
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from support import lines_frame
 from entityframe.plans import streams
 from entityframe.plans.streams import fixed_schemas, ingest_kinds
 from entityframe.session import work_dir
+from entityframe.sources import store
 from entityframe.sources.lines import valid_lines
 from entityframe.sources.store import read_store, store_kinds, stream_lines, write_lines, write_packed, write_store_files
 from entityframe.streaming.kinds import drain, stream_kind
@@ -76,6 +79,29 @@ def test_bounded_consumers_are_served_at_the_same_time(spark, tmp_path, monkeypa
     assert max(running) == 2
 
 
+def test_consumers_run_at_the_same_time_over_lines_parsed_once(spark, tmp_path, monkeypatch):
+    # The broken line and the value of another type are made up.
+    loads = [lines_frame(spark, [doc(3 * n + i, i) for i in range(3)], "test", n) for n in (1, 3)]
+    loads.append(lines_frame(spark, [doc(1, 7), "{broken", doc(2, 8).replace("integerValue", "stringValue")], "test", 2))
+    reduce(DataFrame.unionByName, loads).write.parquet(f"{tmp_path}/entity_lines.parquet")
+    rows = [("one", "test", None, None, 1, "lenient"), ("late", "test", "idx", 1, 1, "lenient"), ("none", "other", None, None, 1, "compat")]
+    fields = "consumer string, kind string, offset_column string, initial_offset long, files_per_trigger long, mode string"
+    spark.createDataFrame(rows, fields).write.parquet(f"{tmp_path}/stream_consumers.parquet")
+    running, parsed = [], []
+
+    def watched(*args, **options):
+        query = drain(*args, **options)
+        running.append(len(spark.streams.active))
+        return query
+
+    real = store.parse_lines
+    monkeypatch.setattr(streams, "drain", watched)
+    monkeypatch.setattr(store, "parse_lines", lambda *a: parsed.append(1) or real(*a))
+    got = {r.consumer: (r.n_rows, r.n_batches, r.failed) for r in streams.consumer_streams(spark, str(tmp_path)).collect()}
+    assert got == {"one": (8, 3, False), "late": (3, 3, False), "none": (0, 0, False)}
+    assert max(running) == 2 and len(parsed) == 1
+
+
 def test_stream_delivers_every_valid_line_once(spark):
     # Key 1 is stored twice: a stream delivers lines, not entities.
     root = store_with(spark, {1: [doc(1, 10), doc(2, 20), "{broken"], 2: [doc(1, 11), doc(3, None)]})
