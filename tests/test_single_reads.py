@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from entityframe.plans import paging_queries, roundtrip, staging, streams
+from entityframe.plans import common, history, paging_queries, roundtrip, scans, staging, streams
 from entityframe.sources import store
 from support import lines_frame
 
@@ -77,3 +77,16 @@ def test_bulk_insert_parses_the_store_once_before_it_writes(spark, lines, monkey
     assert len(calls) == 1
     assert [tuple(r) for r in staging.insert_then_scan(spark, lines).collect()] == [("test", 2, 2, 4)]
     assert len(calls) == 2
+
+
+@pytest.mark.parametrize("query", [scans.kind_scan_keys])
+def test_a_task_parses_a_bounded_number_of_lines(spark, tmp_path, monkeypatch, query):
+    frame = lines_frame(spark, [doc(i // 2, i) for i in range(100)], "test").withColumn("loaded_at", F.lit(dt.datetime(2024, 9, 1)))
+    frame.coalesce(1).write.parquet(f"{tmp_path}/entity_lines.parquet")
+    monkeypatch.setattr(common, "TASK_LINES", 10)
+    tasks = []
+    for name in ("valid_lines", "entities"):
+        real = getattr(common, name)
+        monkeypatch.setattr(common, name, lambda lines, real=real: tasks.append(lines.rdd.getNumPartitions()) or real(lines))
+    assert query(spark, str(tmp_path)).count() == 50
+    assert tasks == [12]
