@@ -79,7 +79,7 @@ def test_bulk_insert_parses_the_store_once_before_it_writes(spark, lines, monkey
     assert len(calls) == 2
 
 
-@pytest.mark.parametrize("query", [scans.kind_scan_keys, history.duplicate_keys, history.to_documents])
+@pytest.mark.parametrize("query", [scans.kind_scan_keys, history.duplicate_keys, history.to_documents, history.incremental_export])
 def test_a_task_parses_a_bounded_number_of_lines(spark, tmp_path, monkeypatch, query):
     frame = lines_frame(spark, [doc(i // 2, i) for i in range(100)], "test").withColumn("loaded_at", F.lit(dt.datetime(2024, 9, 1)))
     frame.coalesce(1).write.parquet(f"{tmp_path}/entity_lines.parquet")
