@@ -94,7 +94,9 @@ def merge_batch(
             merged = incoming.unionByName(_read_buckets(spark, target, paths).select(*incoming.columns))
             merged = _ranked(merged, keys, order, keep)
         out = f"{target.rstrip('/')}/{VERSION_COLUMN}={batch_id:0{VERSION_DIGITS}d}"
-        merged.sortWithinPartitions(BUCKET_COLUMN).write.mode("append").partitionBy(BUCKET_COLUMN).parquet(out)
+        # One file for each bucket: without this, every task would write to all of them.
+        merged = merged.repartition(BUCKET_COLUMN).sortWithinPartitions(BUCKET_COLUMN)
+        merged.write.mode("append").partitionBy(BUCKET_COLUMN).parquet(out)
     finally:
         incoming.unpersist()
 

@@ -79,6 +79,15 @@ def test_bounded_consumers_are_served_at_the_same_time(spark, tmp_path, monkeypa
     assert max(running) == 2
 
 
+def test_a_merge_writes_one_file_for_each_bucket(spark):
+    target = work_dir(spark, "merged")
+    rows = spark.range(0, 400, 1, 8).selectExpr("id % 100 AS k", "id AS load_no").repartition(8)
+    merge_batch(rows, 0, target, ["k"], ["load_no"], keep="first", buckets=4)
+    merged = read_merged(spark, target, ["k"], ["load_no"], keep="first")
+    assert {tuple(r) for r in merged.collect()} == {(k, k) for k in range(100)}
+    assert len(merged.inputFiles()) == 4
+
+
 def test_consumers_run_at_the_same_time_over_lines_parsed_once(spark, tmp_path, monkeypatch):
     # The broken line and the value of another type are made up.
     loads = [lines_frame(spark, [doc(3 * n + i, i) for i in range(3)], "test", n) for n in (1, 3)]
