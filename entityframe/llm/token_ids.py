@@ -68,7 +68,7 @@ class Encoder:
     encoded again in each batch, so memory stays bounded.
     """
 
-    def __init__(self, path: str, most_pieces: int = 1_000_000):
+    def __init__(self, path: str, most_pieces: int = 200_000):
         self._tokenizer = Tokenizer.from_file(path)
         self._model = self._tokenizer.model
         self._added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
