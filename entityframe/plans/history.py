@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from entityframe.functions.encode import document_json, properties_map_json
 from entityframe.functions.timeparts import utc_instant
-from entityframe.plans.common import KEY_OUT, store_entities, store_lines, store_valid_lines
+from entityframe.plans.common import KEY_OUT, store_entities, store_lines, store_lines_by_key, store_valid_lines
 from entityframe.sources.lines import latest_per_key
 
 ABSENT = "\u0000absent"
@@ -62,7 +62,7 @@ def snapshot_as_of(spark: SparkSession, tables: str, instant: str = "2024-06-01T
 
 
 def _key_versions(spark: SparkSession, tables: str) -> DataFrame:
-    lines = store_valid_lines(spark, tables)
+    lines = store_lines_by_key(spark, tables)
     return lines.groupBy("key_path").agg(
         F.first("kind").alias("kind"),
         F.first("key_id").alias("key_id"),

@@ -90,3 +90,13 @@ def test_a_task_parses_a_bounded_number_of_lines(spark, tmp_path, monkeypatch, q
         monkeypatch.setattr(common, name, lambda lines, real=real: tasks.append(lines.rdd.getNumPartitions()) or real(lines))
     assert query(spark, str(tmp_path)).count() == 50
     assert tasks == [12]
+
+
+@pytest.mark.parametrize("query", [history.duplicate_keys])
+def test_a_task_groups_a_bounded_number_of_lines(spark, tmp_path, monkeypatch, query):
+    frame = lines_frame(spark, [doc(i // 2, i) for i in range(100)], "test").withColumn("loaded_at", F.lit(dt.datetime(2024, 9, 1)))
+    frame.write.parquet(f"{tmp_path}/entity_lines.parquet")
+    monkeypatch.setattr(common, "TASK_LINES", 10)
+    found = query(spark, str(tmp_path))
+    assert found.count() == 50
+    assert found.rdd.getNumPartitions() == 12
