@@ -92,7 +92,7 @@ def test_a_task_parses_a_bounded_number_of_lines(spark, tmp_path, monkeypatch, q
     assert tasks == [12]
 
 
-@pytest.mark.parametrize("query", [history.duplicate_keys, history.to_documents])
+@pytest.mark.parametrize("query", [history.duplicate_keys, history.to_documents, history.incremental_export])
 def test_a_task_groups_a_bounded_number_of_lines(spark, tmp_path, monkeypatch, query):
     frame = lines_frame(spark, [doc(i // 2, i) for i in range(100)], "test").withColumn("loaded_at", F.lit(dt.datetime(2024, 9, 1)))
     frame.write.parquet(f"{tmp_path}/entity_lines.parquet")
