key_conflicts: parse and shuffle the stored lines once

Symptom: key_conflicts shuffled 731 MB and read 869 MB back for 1.0 million stored lines (0.05 GB), and parsed every line three times.
Evidence: Finding the conflicting keys, listing their property names and comparing their values each scanned the store anew; grouping also sorted by an expression that parsed JSON for every comparison.
Fix: Lines are dealt out by key path once, and both sides of one join use them; absent values follow from counts instead of a second join. JSON values are parsed once per row before they are grouped, which duplicate_keys shares.
Effect: at 1 GB of input CPU 3279 -> 1371 s, shuffle 8.60 -> 3.42 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 0.52 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 487 -> 277 MB; at 6 GB of input CPU 16988 -> 6327 s, shuffle 56.97 -> 22.05 GB, spill 10.12 -> 5.70 GB, read 6.24 -> 3.12 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 940 -> 973 MB; with hot keys, at 1 GB of input CPU 2637 -> 1340 s, shuffle 8.60 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 0.52 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 487 -> 277 MB.

@@ -65,10 +65,12 @@ def _tasks_by_key(spark: SparkSession, tables: str) -> int | None:
     return tasks if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")) else None
 
 
-def store_lines_by_key(spark: SparkSession, tables: str) -> DataFrame:
-    """Every valid line, ready to be grouped by key path."""
+def store_lines_by_key(spark: SparkSession, tables: str, together: bool = False) -> DataFrame:
+    """Every valid line, ready to be grouped by key path; with ``together``, a key's lines are in one partition already."""
     valid, tasks = store_valid_lines(spark, tables), _tasks_by_key(spark, tables)
-    return valid.repartition(tasks, "key_path") if tasks else valid
+    if tasks:
+        return valid.repartition(tasks, "key_path")
+    return valid.repartition("key_path") if together else valid
 
 
 def store_entities(spark: SparkSession, tables: str, kinds: Sequence[str] | None = None) -> DataFrame:

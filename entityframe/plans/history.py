@@ -14,9 +14,7 @@ from pyspark.sql import functions as F
 from entityframe.functions.encode import document_json, properties_map_json
 from entityframe.functions.timeparts import utc_instant
 from entityframe.plans.common import KEY_OUT, store_entities, store_lines, store_lines_by_key, store_valid_lines
-from entityframe.sources.lines import latest_per_key
-
-ABSENT = "\u0000absent"
+from entityframe.sources.lines import computed_once, latest_per_key, with_key_columns
 
 
 def canonical_json(text: Column) -> Column:
@@ -61,23 +59,25 @@ def snapshot_as_of(spark: SparkSession, tables: str, instant: str = "2024-06-01T
     return latest_per_key(lines).select(*KEY_OUT, "load_no", "line_no")
 
 
-def _key_versions(spark: SparkSession, tables: str) -> DataFrame:
-    lines = store_lines_by_key(spark, tables)
+def _key_versions(lines: DataFrame) -> DataFrame:
+    # Grouping may sort by the versions, which would parse their JSON again for every comparison.
+    lines = computed_once(lines, canonical_properties(F.col("properties")), "_version")
     return lines.groupBy("key_path").agg(
         F.first("kind").alias("kind"),
         F.first("key_id").alias("key_id"),
         F.first("key_name").alias("key_name"),
         F.first("parent_name").alias("parent_name"),
         F.count(F.lit(1)).alias("n_lines"),
-        F.count_distinct(canonical_properties(F.col("properties"))).alias("n_versions"),
+        F.count_distinct("_version").alias("n_versions"),
         F.min("load_no").alias("first_load"),
         F.max("load_no").alias("last_load"),
+        F.max(F.struct("load_no", "line_no")).alias("last_line"),
     )
 
 
 def duplicate_keys(spark: SparkSession, tables: str) -> DataFrame:
     """Keys stored in two or more valid lines, with their distinct versions and load span."""
-    keys = _key_versions(spark, tables).where(F.col("n_lines") >= 2)
+    keys = _key_versions(store_lines_by_key(spark, tables)).where(F.col("n_lines") >= 2)
     return keys.select(*KEY_OUT, "n_lines", "n_versions", "first_load", "last_load")
 
 
@@ -86,21 +86,23 @@ def key_conflicts(spark: SparkSession, tables: str) -> DataFrame:
 
     Absence counts as a value; ``latest`` is the value in the key's latest line.
     """
-    conflicting = _key_versions(spark, tables).where(F.col("n_versions") > 1).select("key_path")
-    lines = store_valid_lines(spark, tables).join(conflicting, "key_path", "left_semi")
-    names = lines.select("key_path", F.explode(F.map_keys("properties")).alias("property")).distinct()
-    cells = lines.join(names, "key_path").withColumn(
-        "_v", F.try_element_at(F.col("properties"), F.col("property"))
-    )
+    lines = store_lines_by_key(spark, tables, together=True)
+    # Both sides of the join need the same columns of every line, so Spark parses and shuffles the lines once for both.
+    conflicting = _key_versions(lines).where(F.col("n_versions") > 1).select("key_path", "n_lines", "last_line")
+    names = F.array_distinct(F.map_keys("properties"))
+    cells = lines.join(conflicting, "key_path").select("*", F.explode(names).alias("property"))
+    cells = cells.withColumn("_v", F.try_element_at(F.col("properties"), F.col("property")))
+    cells = computed_once(cells, F.coalesce(canonical_json(F.col("_v")), F.col("_v")), "_value")
+    line = F.struct("load_no", "line_no")
     per = cells.groupBy("key_path", "property").agg(
-        F.first("kind").alias("kind"),
-        F.first("key_id").alias("key_id"),
-        F.first("key_name").alias("key_name"),
-        F.first("parent_name").alias("parent_name"),
-        F.count_distinct(F.coalesce(canonical_json(F.col("_v")), F.col("_v"), F.lit(ABSENT))).alias("n_values"),
-        F.max_by(F.struct(F.col("_v").alias("v")), F.struct("load_no", "line_no")).alias("_latest"),
+        F.count_distinct("_value").alias("_present"),
+        (F.count("_v") < F.first("n_lines")).cast("bigint").alias("_absent"),
+        F.max_by(F.struct(line.alias("line"), F.col("_v").alias("v")), line).alias("_latest"),
+        F.first("last_line").alias("last_line"),
     )
-    return per.where(F.col("n_values") > 1).select(*KEY_OUT, "property", "n_values", F.col("_latest.v").alias("latest"))
+    per = with_key_columns(per.withColumn("n_values", F.col("_present") + F.col("_absent")).where(F.col("n_values") > 1))
+    latest = F.when(F.col("_latest.line") == F.col("last_line"), F.col("_latest.v"))
+    return per.select(*KEY_OUT, "property", "n_values", latest.alias("latest"))
 
 
 def to_documents(spark: SparkSession, tables: str) -> DataFrame:

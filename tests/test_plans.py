@@ -67,6 +67,20 @@ def test_conflicting_versions_are_listed(spark, tests_kind):
     assert {(r.key_id, r.property, r.n_values) for r in rows} == {(6, "message", 2), (6, "idx", 2)}
 
 
+def test_conflicts_count_absent_and_null_values_once(spark):
+    one, two = {"integerValue": "1"}, {"integerValue": "2"}
+    docs = [
+        doc("k", 1, a=one, b=None, c=one, d=one), doc("k", 1, a=one, c=two, d=None), doc("k", 1, a=one, c=one),
+        doc("k", 2, a=one), doc("k", 2, a=one), doc("k", 2), doc("k", 3, a=one), doc("k", 3, a=one), doc("k", 4),
+        doc("k", 5), doc("k", 5, a=None), doc("k", 6, a={"meaning": 1, **one}), doc("k", 6, a={**one, "meaning": 1}),
+    ]
+    tables = tables_with(spark, [lines_frame(spark, docs, "k")])
+    rows = history.key_conflicts(spark, tables).collect()
+    assert {(r.key_id, r.property): (r.n_values, r.latest) for r in rows} == {
+        (1, "c"): (2, '{"integerValue":"1"}'), (1, "d"): (2, None), (2, "a"): (2, None),
+    }
+
+
 def test_page_requests_are_answered_in_key_order(spark, tests_kind):
     rows = paging_queries.page_requests_served(spark, tests_kind).collect()
     assert {r.request_id: (r.n_rows, r.first_key_id, r.last_key_id) for r in rows} == {

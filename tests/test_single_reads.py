@@ -22,6 +22,14 @@ def lines(spark, tmp_path):
     return str(tmp_path)
 
 
+@pytest.fixture
+def file_scans(spark):
+    """How often a query's plan scans files; what it uses again from one shuffle counts once."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    yield lambda found: found._jdf.queryExecution().executedPlan().toString().count("FileScan parquet")
+    spark.conf.unset("spark.sql.adaptive.enabled")
+
+
 def counted(monkeypatch, module, *names):
     """How often the functions ``names`` of ``module`` are called, as a list that grows."""
     calls = []
@@ -92,7 +100,13 @@ def test_a_task_parses_a_bounded_number_of_lines(spark, tmp_path, monkeypatch, q
     assert tasks == [12]
 
 
-@pytest.mark.parametrize("query", [history.duplicate_keys, history.to_documents, history.incremental_export])
+def test_conflicting_versions_are_found_in_one_scan(spark, lines, file_scans):
+    found = history.key_conflicts(spark, lines)
+    assert file_scans(found) == 1
+    assert [(r.key_id, r.property, r.n_values, r.latest) for r in found.collect()] == [(2, "idx", 2, '{"integerValue":"3"}')]
+
+
+@pytest.mark.parametrize("query", [history.duplicate_keys, history.key_conflicts, history.to_documents, history.incremental_export])
 def test_a_task_groups_a_bounded_number_of_lines(spark, tmp_path, monkeypatch, query):
     frame = lines_frame(spark, [doc(i // 2, i) for i in range(100)], "test").withColumn("loaded_at", F.lit(dt.datetime(2024, 9, 1)))
     frame.write.parquet(f"{tmp_path}/entity_lines.parquet")
