sku_pairs: work out the ordered codes once

Symptom: sku_pairs shuffled 304 MB and read 466 MB back for 1.0 million stored lines (0.05 GB), and parsed the orders and their items more than once.
Evidence: The pairs, the orders per code and the number of orders all start from the same codes per order. But filters on the order key stood on some of these branches only, and the number of orders didn't need the codes, so Spark could not use one shuffle for all.
Fix: The order key is held in a struct that is never NULL, so that no branch filters its rows before the shuffle, and the number of orders is counted from the same rows. Orders without a key count as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2129 -> 1288 s, shuffle 3.00 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 42 -> 40 s, peak JVM execution memory of a task 445 -> 478 MB; at 6 GB of input CPU 18468 -> 5871 s, shuffle 14.76 -> 13.49 GB, spill 0.63 -> 0.61 GB, read 3.12 -> 3.12 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 1141 -> 1342 MB; with hot keys, at 1 GB of input CPU 2181 -> 1168 s, shuffle 3.00 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 39 -> 38 s, peak JVM execution memory of a task 445 -> 478 MB.

@@ -90,17 +90,21 @@ def code_pairs(items: DataFrame, codes_per_task: int = CODES_PER_TASK) -> DataFr
     ``codes_per_task`` codes, each paired with the whole order on its own, so
     no task has to make all pairs of a very large order.
     """
-    items = items.where(F.col("sku").isNotNull()).select("order_key", "sku").distinct()
-    sizes = items.groupBy("order_key").agg(F.count(F.lit(1)).alias("_n"))
+    # Every use below needs all of these rows, so Spark works out and shuffles them once. The struct is never NULL:
+    # a join on the key itself would first filter the rows on its side, which then were no longer the same.
+    items = items.where(F.col("sku").isNotNull()).select(F.struct("order_key").alias("order"), "sku").distinct()
+    # Rows without a key count as one order, which makes no pairs.
+    sizes = items.groupBy("order").agg(F.count("order.order_key").alias("_n"))
     parts = F.ceil(F.col("_n") / F.lit(codes_per_task)).cast("int")
-    sized = items.join(sizes.withColumn("_parts", parts), "order_key").where(F.col("_n") > 1)
+    sized = items.join(sizes.where(F.col("_n") > 1).withColumn("_parts", parts), "order")
     own = F.pmod(F.xxhash64("sku"), F.col("_parts")).cast("int")
-    left = sized.select("order_key", F.col("sku").alias("sku_a"), own.alias("_part"))
-    right = sized.select("order_key", F.col("sku").alias("sku_b"), F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("_part"))
-    pairs = left.join(right, ["order_key", "_part"]).where(F.col("sku_a") < F.col("sku_b"))
+    left = sized.select("order", F.col("sku").alias("sku_a"), own.alias("_part"))
+    right = sized.select("order", F.col("sku").alias("sku_b"), F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("_part"))
+    pairs = left.join(right, ["order", "_part"]).where(F.col("sku_a") < F.col("sku_b"))
     pairs = pairs.groupBy("sku_a", "sku_b").agg(F.count(F.lit(1)).alias("n_orders"))
     per_code = items.groupBy("sku").agg(F.count(F.lit(1)).alias("n"))
-    total = sizes.agg(F.count(F.lit(1)).alias("n_all"))
+    # All orders have a size. A plain count would not need the codes, and so would shuffle the orders anew.
+    total = sizes.agg(F.count_if(F.col("_n") >= 0).alias("n_all"))
     of = lambda side: per_code.select(F.col("sku").alias(f"sku_{side}"), F.col("n").alias(f"n_{side}"))
     # The total is a single row.
     out = pairs.join(of("a"), "sku_a").join(of("b"), "sku_b").join(F.broadcast(total))

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from entityframe.plans import common, history, paging_queries, roundtrip, scans, staging, streams
+from entityframe.plans import common, history, paging_queries, roundtrip, scans, staging, streams, trends
 from entityframe.sources import store
 from support import lines_frame
 
@@ -87,6 +87,14 @@ def test_bulk_insert_parses_the_store_once_before_it_writes(spark, lines, monkey
     assert len(calls) == 2
 
 
+def test_code_pairs_read_their_items_once(spark, tmp_path, file_scans):
+    rows = [(1, "a"), (1, "b"), (1, "b"), (2, "a"), (3, None), (None, "a"), (None, "b"), (None, "c")]
+    spark.createDataFrame(rows, "order_key int, sku string").write.parquet(f"{tmp_path}/items")
+    found = trends.code_pairs(spark.read.parquet(f"{tmp_path}/items"))
+    assert file_scans(found) == 1
+    assert [tuple(r) for r in found.collect()] == [("a", "b", 1, 3, 2, 0.5)]
+
+
 @pytest.mark.parametrize("query", [scans.kind_scan_keys, history.duplicate_keys, history.to_documents, history.incremental_export])
 def test_a_task_parses_a_bounded_number_of_lines(spark, tmp_path, monkeypatch, query):
     frame = lines_frame(spark, [doc(i // 2, i) for i in range(100)], "test").withColumn("loaded_at", F.lit(dt.datetime(2024, 9, 1)))
