unknown_tags: count the tags of all properties once

Symptom: unknown_tags shuffled 435 MB and read 556 MB back for 1.0 million stored lines (0.05 GB), and parsed every line twice.
Evidence: Counting the unknown tags and finding the properties that get no column each looked up the latest line of every key on its own, in two stages of 157 MB.
Fix: Both now come from one count of tags per kind and property, whose few rows a window compares within each property.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1732 -> 1144 s, shuffle 4.76 -> 3.07 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 8713 -> 5306 s, shuffle 36.60 -> 22.99 GB, spill 5.70 -> 5.70 GB, read 3.12 -> 3.12 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 1702 -> 1108 s, shuffle 4.74 -> 3.07 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -25,22 +25,18 @@ def inferred_schema_sampled(spark: SparkSession, tables: str) -> DataFrame:
     return sampled_types(store_entities(spark, tables))
 
 
-def _has_real_tag(ents: DataFrame) -> DataFrame:
-    real = [t for t in SUPPORTED_TAGS if t != "nullValue"]
-    return (
-        exploded_properties(ents)
-        .groupBy("kind", "property")
-        .agg(F.max(F.col("tag").isin(*real).cast("int")).alias("_real"))
-    )
+def _has_real_tag(types: DataFrame) -> DataFrame:
+    """``types`` (see ``property_types``) with ``_real``: whether a tag of the property in that kind gives it a column."""
+    real = F.col("tag").isin(*[t for t in SUPPORTED_TAGS if t != "nullValue"])
+    # One row per tag of a property is left here.
+    return types.withColumn("_real", F.max(F.coalesce(real, F.lit(False))).over(Window.partitionBy("kind", "property")))
 
 
 def unknown_tags(spark: SparkSession, tables: str) -> DataFrame:
     """Top-level values whose tag the reader cannot type; ``dropped`` when the property gets no column."""
-    ents = store_entities(spark, tables)
-    counts = property_types(ents).where(~F.col("tag").isin(*SUPPORTED_TAGS) | F.col("tag").isNull())
-    real = _has_real_tag(ents)
-    out = counts.join(real, ["kind", "property"], "left")
-    return out.select("kind", "property", "tag", "n", (F.coalesce(F.col("_real"), F.lit(0)) == 0).alias("dropped"))
+    types = _has_real_tag(property_types(store_entities(spark, tables)))
+    out = types.where(~F.col("tag").isin(*SUPPORTED_TAGS) | F.col("tag").isNull())
+    return out.select("kind", "property", "tag", "n", (~F.col("_real")).alias("dropped"))
 
 
 def property_coverage(spark: SparkSession, tables: str) -> DataFrame:

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from entityframe.plans import common, history, paging_queries, roundtrip, scans, staging, streams, trends
+from entityframe.plans import common, history, paging_queries, roundtrip, scans, schema_reports, staging, streams, trends
 from entityframe.sources import store
 from support import lines_frame
 
@@ -87,6 +87,21 @@ def test_bulk_insert_parses_the_store_once_before_it_writes(spark, lines, monkey
     assert len(calls) == 2
 
 
+def test_unknown_tags_are_found_in_one_scan(spark, tmp_path, file_scans):
+    values = [
+        '"a":{"geoPointValue":1},"b":{"geoPointValue":1},"c":{"keyValue":1},"d":{"x":1},"e":null',
+        '"a":{"integerValue":"1"},"b":{"nullValue":null},"c":{"keyValue":2},"d":{"x":2},"e":{"stringValue":"s"}',
+    ]
+    docs = [f'{{"key":{{"path":[{{"kind":"test","id":"{i}"}}]}},"properties":{{{v}}}}}' for i, v in enumerate([*values, ""])]
+    lines_frame(spark, docs, "test").write.parquet(f"{tmp_path}/entity_lines.parquet")
+    found = schema_reports.unknown_tags(spark, str(tmp_path))
+    assert file_scans(found) == 1
+    assert {(r.property, r.tag): (r.n, r.dropped) for r in found.collect()} == {
+        ("a", "geoPointValue"): (1, False), ("b", "geoPointValue"): (1, True), ("c", "keyValue"): (2, True),
+        ("d", None): (2, True), ("e", None): (1, False),
+    }
+
+
 def test_code_pairs_read_their_items_once(spark, tmp_path, file_scans):
     rows = [(1, "a"), (1, "b"), (1, "b"), (2, "a"), (3, None), (None, "a"), (None, "b"), (None, "c")]
     spark.createDataFrame(rows, "order_key int, sku string").write.parquet(f"{tmp_path}/items")
